@@ -214,13 +214,10 @@ def word_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 # Students and actors ------------------------------------------------------------------
 
 def typed_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Student rows typed by a run-time spec, exported as CSV and read back."""
+    """Student rows typed by a run-time spec; every row is exported as headerless CSV to a
+    new folder under the checkpoint root, and the typed table is returned."""
     raw = read_table(spark, tables_dir, "student_rows")
-    target = work_dir(spark, "typed-table-export")
-    typed = students.export_typed_table(raw, target)
-    from lineforge.sources.files import csv_scan
-
-    return csv_scan(spark, target, header=False, schema=typed.schema, multiline=True)
+    return students.export_typed_table(raw, work_dir(spark, "typed-table-export"))
 
 
 def student_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,3 +81,20 @@ def jdbc_extract_load(
     extract = jdbc.jdbc_scan(spark, url, query, properties)
     jdbc.jdbc_overwrite(extract, url, target_table, properties)
     return extract
+
+
+# Reference SQL (DuckDB) over the tables as views. --------------------------------------
+
+ACTOR_INFO_JOIN_SQL = """
+SELECT a.actor_id, a.first_name, a.last_name, b.film_info
+FROM actor a JOIN actor_info b ON a.actor_id = b.actor_id
+"""
+ACTOR_CREDIT_COUNTS_SQL = """
+SELECT a.actor_id, a.first_name, a.last_name,
+       (SELECT count(*) FROM actor_info b WHERE b.actor_id = a.actor_id) AS n_credits
+FROM actor a
+UNION ALL
+SELECT NULL, NULL, NULL, count(*) FROM actor_info b
+WHERE b.actor_id IS NULL OR b.actor_id NOT IN (SELECT actor_id FROM actor)
+"""
+ACTOR_EXTRACT_LOAD_SQL = LOW_ID_ACTORS_QUERY

@@ -16,6 +16,7 @@ from lineforge.functions.casts import amount_decimal, month_from_yyyymmdd
 from lineforge.functions.names import account_code
 from lineforge.plans.billing import (
     ADJUSTMENT_STRING_COLUMNS,
+    BILLING_RECORDS_CTE_SQL,
     CATEGORY,
     accepted,
     conform_records,
@@ -154,3 +155,50 @@ def account_orders_distinct(lines: DataFrame, relative_sd: float = 0.02) -> Data
             F.approx_count_distinct("CustomerOrderNumber1", relative_sd).alias("approx_orders"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the tables as views. --------------------------------------
+
+_AMOUNT_SQL = (
+    "CASE WHEN regexp_full_match(replace(trim(\"AdjustmentAmount\"), ',', ''), "
+    "'-?[0-9]+(\\.[0-9]{1,2})?') "
+    "THEN CAST(replace(trim(\"AdjustmentAmount\"), ',', '') AS DECIMAL(22,2)) END"
+)
+_VALUED = f"{BILLING_RECORDS_CTE_SQL}, valued AS (SELECT *, {_AMOUNT_SQL} AS amount FROM loaded)"
+_ACCOUNT_SQL = (
+    "CASE WHEN length(\"InvoiceId\") >= 16 THEN substring(\"InvoiceId\", 14, 3) END"
+)
+
+ADJUSTMENTS_BY_ACCOUNT_SQL = f"""WITH {_VALUED}
+SELECT {_ACCOUNT_SQL} AS account_num, "AdjustementCategory", count(*) AS n_records,
+       count(amount) AS n_valid, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
+FROM valued GROUP BY ALL
+"""
+ADJUSTMENTS_BY_INVOICE_SQL = f"""WITH {_VALUED}
+SELECT "InvoiceId", count(*) AS n_records, count(*) FILTER (WHERE amount IS NULL) AS n_invalid,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount,
+       count(*) FILTER (WHERE amount < 0) AS n_credits
+FROM valued GROUP BY ALL
+"""
+ADJUSTMENTS_MONTHLY_BY_CATEGORY_SQL = f"""WITH {_VALUED}
+SELECT CASE WHEN regexp_full_match("AdjustementDate", '[0-9]{{8}}')
+            THEN strftime(try_strptime("AdjustementDate", '%Y%m%d'), '%Y-%m') END AS month,
+       "AdjustementCategory", count(*) AS n_records, count(amount) AS n_valid,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
+FROM valued GROUP BY ALL
+"""
+ADJUSTMENT_AMOUNT_PROFILE_SQL = f"""WITH {_VALUED}
+SELECT layout, "AdjustementCategory", count(*) AS n_records,
+       count(*) FILTER (WHERE "AdjustmentAmount" IS NULL) AS n_null,
+       count(*) FILTER (WHERE "AdjustmentAmount" IS NOT NULL AND amount IS NULL) AS n_invalid,
+       min(amount) AS min_amount, max(amount) AS max_amount,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
+FROM valued GROUP BY ALL
+"""
+ADJUSTMENTS_NULL_PROFILE_SQL = f"WITH {BILLING_RECORDS_CTE_SQL} " + " UNION ALL ".join(
+    f"""SELECT layout, '{c}' AS column_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE "{c}" IS NULL) AS n_null,
+       count(*) FILTER (WHERE "{c}" IS NOT NULL AND regexp_full_match("{c}", ' *')) AS n_blank
+FROM loaded GROUP BY layout"""
+    for c in ADJUSTMENT_STRING_COLUMNS
+)

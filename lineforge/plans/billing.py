@@ -296,3 +296,105 @@ def load_report(files: DataFrame, lines: DataFrame) -> DataFrame:
         n_rej.alias("n_rejected"),
         (n_adj - n_rej).alias("n_loaded"),
     )
+
+
+# Reference SQL (DuckDB) over the tables as views, stating what the jobs above return. ----
+
+_SPLIT_SQL = (
+    "list_transform(regexp_extract_all('|' || line, '\\|((?:[^|\"]|\"[^\"]*(?:\"|$))*)', 1), "
+    "lambda x: nullif(regexp_replace(x, '^\"(.*)\"$', '\\1', 's'), ''))"
+)
+
+
+def _source_sql(name: str) -> str:
+    wide = f"f[{WIDE_FIELDS.index(name) + 1}]"
+    if name in NARROW_FIELDS:
+        return f"CASE WHEN layout = 'wide' THEN {wide} ELSE f[{NARROW_FIELDS.index(name) + 1}] END"
+    return f"CASE WHEN layout = 'wide' THEN {wide} END"
+
+
+_AUDIT_SQL = {
+    "InvoiceId": "file_name",
+    "InvoiceVersion": "file_name",
+    "BillingAccountNumber": "file_name",
+    "InvoiceProductionDate": "TIMESTAMPTZ '2027-01-01 00:00:00+00'",
+    "InvoiceScheduledDate": "TIMESTAMPTZ '2027-01-01 00:00:00+00'",
+    "InvoiceStatus": "'created'",
+}
+
+BILLING_RECORDS_CTE_SQL = f"""
+lines AS (SELECT DISTINCT file_path, line_no, line FROM bill_lines),
+parsed AS (
+  SELECT file_path, line_no, line, regexp_extract(file_path, '[^/]*$') AS file_name,
+         regexp_full_match(line, ' *') AS blank, {_SPLIT_SQL} AS f
+  FROM lines),
+firsts AS (
+  SELECT file_path, min(line_no) AS first_line_no FROM parsed WHERE NOT blank GROUP BY file_path),
+layouts AS (
+  SELECT p.file_path, p.file_name, p.line_no AS first_line_no,
+         CAST(len(p.f) AS INTEGER) AS first_width,
+         CASE WHEN len(p.f) = 72 THEN 'wide' ELSE 'narrow' END AS layout
+  FROM parsed p JOIN firsts s ON p.file_path = s.file_path AND p.line_no = s.first_line_no),
+candidates AS (
+  SELECT p.file_path, p.line_no, p.line, p.file_name, p.f, l.layout
+  FROM parsed p JOIN layouts l ON p.file_path = l.file_path
+  WHERE p.f[1] = 'ADJUSTMENTS'),
+records AS (
+  SELECT file_path, line_no, line, layout, file_name,
+         {", ".join(f'{_AUDIT_SQL.get(c) or _source_sql(c)} AS "{c}"' for c in ADJUSTMENT_COLUMNS)}
+  FROM candidates),
+loaded AS (
+  SELECT * FROM records
+  WHERE "AdjustementCategory" IS NOT NULL
+    AND NOT (layout = 'narrow' AND "AdjustementSubCategory" IS NULL))
+"""
+
+_ADJ_SELECT = ", ".join(f'"{c}"' for c in ADJUSTMENT_COLUMNS)
+
+BILLING_ADJUSTMENTS_SQL = f"WITH {BILLING_RECORDS_CTE_SQL} SELECT {_ADJ_SELECT} FROM loaded"
+BILLING_ADJUSTMENTS_WIDE_SQL = (
+    f"WITH {BILLING_RECORDS_CTE_SQL} SELECT {_ADJ_SELECT} FROM loaded WHERE layout = 'wide'"
+)
+BILLING_ADJUSTMENTS_NARROW_SQL = (
+    f"WITH {BILLING_RECORDS_CTE_SQL} SELECT {_ADJ_SELECT} FROM loaded WHERE layout = 'narrow'"
+)
+BILLING_REJECTS_SQL = f"""WITH {BILLING_RECORDS_CTE_SQL}
+SELECT file_path, file_name, line_no, layout, 'AdjustementCategory' AS missing_field,
+       line AS raw_line
+FROM records WHERE "AdjustementCategory" IS NULL
+UNION ALL
+SELECT file_path, file_name, line_no, layout, 'AdjustementSubCategory', line
+FROM records WHERE layout = 'narrow' AND "AdjustementSubCategory" IS NULL
+"""
+BILLING_LAYOUTS_SQL = f"WITH {BILLING_RECORDS_CTE_SQL} SELECT * FROM layouts"
+BILLING_RECORD_PRESENCE_SQL = f"""WITH {BILLING_RECORDS_CTE_SQL}
+SELECT a.file_path, regexp_extract(a.file_path, '[^/]*$') AS file_name,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_records, coalesce(c.n, 0) > 0 AS present
+FROM (SELECT DISTINCT file_path FROM bill_lines) a
+LEFT JOIN (SELECT file_path, count(*) AS n FROM parsed WHERE f[1] = 'ADJUSTMENTS'
+           GROUP BY file_path) c ON a.file_path = c.file_path
+"""
+BILLING_RECORD_SCAN_SQL = f"""WITH {BILLING_RECORDS_CTE_SQL}
+SELECT file_path, file_name, line_no, CAST(len(f) AS INTEGER) AS n_fields, f AS fields
+FROM parsed WHERE NOT blank
+"""
+BILLING_RECORD_TYPE_COUNTS_SQL = f"""WITH {BILLING_RECORDS_CTE_SQL}
+SELECT file_path, f[1] AS record_type, count(*) AS n_lines
+FROM parsed WHERE NOT blank GROUP BY file_path, f[1]
+"""
+BILLING_LOAD_REPORT_SQL = f"""WITH {BILLING_RECORDS_CTE_SQL}
+SELECT b.file_path, b.file_name, b.size_bytes, l.layout,
+       CAST(coalesce(n.n_lines, 0) AS BIGINT) AS n_lines,
+       CAST(coalesce(a.n_adj, 0) AS BIGINT) AS n_adjustments,
+       CAST(coalesce(a.n_rej, 0) AS BIGINT) AS n_rejected,
+       CAST(coalesce(a.n_adj, 0) - coalesce(a.n_rej, 0) AS BIGINT) AS n_loaded
+FROM bill_files b
+LEFT JOIN layouts l ON b.file_path = l.file_path
+LEFT JOIN (SELECT file_path, count(*) AS n_lines FROM lines GROUP BY file_path) n
+       ON b.file_path = n.file_path
+LEFT JOIN (SELECT file_path, count(*) AS n_adj,
+                  count(*) FILTER (WHERE "AdjustementCategory" IS NULL
+                     OR (layout = 'narrow' AND "AdjustementSubCategory" IS NULL)) AS n_rej
+           FROM records GROUP BY file_path) a ON b.file_path = a.file_path
+WHERE NOT starts_with(b.file_name, '_') AND NOT starts_with(b.file_name, '.')
+"""

@@ -62,3 +62,29 @@ def redelivered_files(files: DataFrame) -> DataFrame:
         )
         .where(F.col("deliveries") >= 2)
     )
+
+
+# Reference SQL (DuckDB) over the tables as views. --------------------------------------
+
+FILE_ACCOUNTS_SQL = """
+SELECT file_path, file_name,
+       CASE WHEN length(file_name) >= 16 THEN substring(file_name, 14, 3) END AS account_num
+FROM bill_files
+"""
+ACCOUNT_FILE_COUNTS_SQL = """
+SELECT substring(file_name, 14, 3) AS account_num, count(*) AS n_files,
+       count(DISTINCT file_name) AS n_names, CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
+       max(arrived_at) AS last_arrived
+FROM bill_files WHERE length(file_name) >= 16
+GROUP BY substring(file_name, 14, 3)
+"""
+REDELIVERED_FILES_SQL = """
+WITH d AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name
+                               ORDER BY arrived_at DESC, file_path DESC) AS rn
+  FROM bill_files
+  WHERE NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.'))
+SELECT file_name, count(*) AS deliveries, min(arrived_at) AS first_arrived,
+       max(arrived_at) AS last_arrived, max(CASE WHEN rn = 1 THEN file_path END) AS current_path
+FROM d GROUP BY file_name HAVING count(*) >= 2
+"""

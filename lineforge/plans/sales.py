@@ -160,3 +160,82 @@ def price_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
             F.col("q")[1].cast("int").alias("p90"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the tables as views. --------------------------------------
+
+
+def _int_sql(x: str) -> str:
+    t = f"trim({x})"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]*)') "
+        f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || '0' || "
+        f"regexp_extract({t}, '^[+-]?([0-9]*)', 1) AS INTEGER) END"
+    )
+
+
+def _iso_date_sql(x: str) -> str:
+    t = f"trim({x})"
+    pattern = "'^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([ T].*)?$'"
+    y = f"regexp_extract({t}, {pattern}, 1)"
+    m = f"coalesce(nullif(regexp_extract({t}, {pattern}, 3), ''), '1')"
+    d = f"coalesce(nullif(regexp_extract({t}, {pattern}, 5), ''), '1')"
+    return (
+        f"CASE WHEN regexp_full_match({t}, {pattern[:-2]}', 's') THEN "
+        f"CAST(try_strptime({y} || '-' || lpad({m}, 2, '0') || '-' || lpad({d}, 2, '0'), "
+        "'%Y-%m-%d') AS DATE) END"
+    )
+
+
+_MDY_SQL = (
+    "CASE WHEN regexp_full_match(split_part(Transaction_date, ' ', 1), "
+    "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
+    "THEN CAST(try_strptime(split_part(Transaction_date, ' ', 1), '%m/%d/%Y') AS DATE) END"
+)
+
+SALES_TYPED_CTE_SQL = f"""
+typed AS (
+  SELECT {_MDY_SQL} AS Transaction_date, Product, {_int_sql('Price')} AS Price, Payment_Type,
+         Name, City, State, Country, {_iso_date_sql('Account_Created')} AS Account_Created,
+         {_iso_date_sql('Last_Login')} AS Last_Login, Latitude, Longitude,
+         {_int_sql('US_Zip')} AS "US Zip",
+         Transaction_date AS raw_Transaction_date, Price AS raw_Price,
+         Account_Created AS raw_Account_Created, Last_Login AS raw_Last_Login,
+         US_Zip AS raw_US_Zip
+  FROM sales_feed)
+"""
+_TYPED_COLUMNS = ", ".join(f'"{c}"' for c in SALES_COLUMNS)
+
+SALES_BY_PAYMENT_SQL = f"WITH {SALES_TYPED_CTE_SQL} SELECT {_TYPED_COLUMNS} FROM typed WHERE Payment_Type = 'Visa'"
+SALES_CONVERSION_FAILURES_SQL = f"""WITH {SALES_TYPED_CTE_SQL},
+checks AS (
+  SELECT 'Transaction_date' AS column_name, raw_Transaction_date AS raw_value,
+         Transaction_date IS NULL AS failed FROM typed
+  UNION ALL SELECT 'Price', raw_Price, Price IS NULL FROM typed
+  UNION ALL SELECT 'Account_Created', raw_Account_Created, Account_Created IS NULL FROM typed
+  UNION ALL SELECT 'Last_Login', raw_Last_Login, Last_Login IS NULL FROM typed
+  UNION ALL SELECT 'US Zip', raw_US_Zip, "US Zip" IS NULL FROM typed)
+SELECT column_name, raw_value, count(*) AS n_rows FROM checks
+WHERE raw_value IS NOT NULL AND NOT regexp_full_match(raw_value, ' *') AND failed
+GROUP BY ALL
+"""
+SALES_PAYMENT_TYPE_PROFILE_SQL = """
+SELECT Payment_Type, count(*) AS n_rows, lower(trim(Payment_Type)) AS folded
+FROM sales_feed GROUP BY Payment_Type
+"""
+SALES_DAILY_TREND_SQL = f"""WITH {SALES_TYPED_CTE_SQL}
+SELECT Transaction_date, Payment_Type, count(*) AS n_sales, count(Price) AS n_priced,
+       CAST(sum(Price) AS BIGINT) AS total_price
+FROM typed GROUP BY ALL
+"""
+SALES_MONTHLY_TREND_SQL = f"""WITH {SALES_TYPED_CTE_SQL}
+SELECT strftime(Transaction_date, '%Y-%m') AS month, Product, count(*) AS n_sales,
+       CAST(sum(Price) AS BIGINT) AS total_price,
+       count(*) FILTER (WHERE Payment_Type = 'Visa') AS n_visa
+FROM typed GROUP BY ALL
+"""
+SALES_BY_COUNTRY_PAYMENT_SQL = f"""WITH {SALES_TYPED_CTE_SQL}
+SELECT Country, Payment_Type, count(*) AS n_sales, CAST(sum(Price) AS BIGINT) AS total_price,
+       count(DISTINCT Name) AS n_names
+FROM typed GROUP BY ALL
+"""

@@ -32,3 +32,18 @@ def lookup_by_name(typed: DataFrame, wanted: str, column: str = "Name") -> DataF
     """Rows whose name equals ``wanted`` exactly. ``column`` is resolved case-insensitively,
     as Spark resolves names by default, so ``Name`` finds ``name``."""
     return typed.where(F.col(column) == F.lit(wanted))
+
+
+# Reference SQL (DuckDB) over the tables as views. --------------------------------------
+
+STUDENTS_TYPED_SQL = """
+SELECT CASE WHEN regexp_full_match(trim(id), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]*)')
+            THEN TRY_CAST(regexp_extract(trim(id), '^([+-]?)', 1) || '0' ||
+                          regexp_extract(trim(id), '^[+-]?([0-9]*)', 1) AS INTEGER) END AS id,
+       name,
+       CASE WHEN regexp_full_match(trim(percentage),
+                                   '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(trim(percentage) AS DOUBLE) END AS percentage
+FROM student_rows
+"""
+STUDENT_NAME_LOOKUP_SQL = f"SELECT * FROM ({STUDENTS_TYPED_SQL}) WHERE name = 'Ram'"

@@ -98,3 +98,36 @@ def word_heavy_hitters(
     return heavy_hitters(_tokens(lines), "token", support, error).select(
         F.col("item").alias("Name"), "approx_count"
     )
+
+
+# Reference SQL (DuckDB) over the tables as views. --------------------------------------
+
+TEXT_TOKENS_CTE_SQL = """
+lines AS (SELECT DISTINCT doc_name, line_no, value FROM text_lines),
+split AS (
+  SELECT doc_name, line_no,
+         CASE WHEN regexp_full_match(value, ' +') THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS t
+  FROM lines),
+tokens AS (
+  SELECT doc_name, line_no, unnest(range(len(t))) AS position, unnest(t) AS token FROM split)
+"""
+LINE_TOKENS_SQL = f"""WITH {TEXT_TOKENS_CTE_SQL}
+SELECT doc_name, line_no, CAST(position AS INTEGER) AS position, token FROM tokens
+"""
+WORD_COUNT_SQL = f"""WITH {TEXT_TOKENS_CTE_SQL}
+SELECT token AS "Name", count(*) AS "Id" FROM tokens GROUP BY token
+"""
+WORD_COUNT_BY_DOCUMENT_SQL = f"""WITH {TEXT_TOKENS_CTE_SQL}
+SELECT doc_name, token AS "Name", count(*) AS n FROM tokens GROUP BY doc_name, token
+"""
+WORD_DOCUMENT_FREQUENCY_SQL = f"""WITH {TEXT_TOKENS_CTE_SQL}
+SELECT token AS "Name", count(DISTINCT doc_name) AS n_docs, count(*) AS "Id"
+FROM tokens GROUP BY token
+"""
+WORD_COUNT_TOP_K_SQL = f"""WITH {TEXT_TOKENS_CTE_SQL},
+counts AS (SELECT token AS "Name", count(*) AS "Id" FROM tokens GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY "Id" DESC, "Name" ASC) AS INTEGER) AS rank,
+       "Name", "Id"
+FROM counts ORDER BY "Id" DESC, "Name" ASC LIMIT 100
+"""
