@@ -12,9 +12,20 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineforge.plans import actors, adjustment_reports, billing, folders, sales, students, words
+from pyspark.sql import functions as F
+
+from lineforge.plans import (
+    actors,
+    adjustment_reports,
+    billing,
+    billing_load,
+    folders,
+    sales,
+    students,
+    words,
+)
 from lineforge.session import work_dir
-from lineforge.sources.files import read_table
+from lineforge.sources.files import read_table, text_write_single
 
 # Fixed load time used by the entry points, so that their results are reproducible.
 LOAD_AS_OF = datetime(2027, 1, 1, tzinfo=timezone.utc)
@@ -30,21 +41,56 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Billing folder -----------------------------------------------------------------------
 
+def _load(spark: SparkSession, tables_dir: str, layout: str | None, purpose: str) -> DataFrame:
+    out = work_dir(spark, purpose)
+    return billing_load.load_adjustments(
+        _lines(spark, tables_dir), f"{out}/adjustments", f"{out}/rejects", LOAD_AS_OF, layout
+    )
+
+
 def billing_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All adjustment records of every billing file, conformed to 42 columns."""
-    return billing.billing_adjustments(_lines(spark, tables_dir), LOAD_AS_OF)
+    """All adjustment records of every billing file, conformed to 42 columns, appended as CSV
+    to a new adjustments folder with rejects written beside it."""
+    return _load(spark, tables_dir, None, "billing-adjustments")
 
 
 def billing_adjustments_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adjustment records of wide billing files only."""
-    return billing.billing_adjustments_of_layout(_lines(spark, tables_dir), billing.WIDE, LOAD_AS_OF)
+    """Adjustment records of wide billing files only, loaded like the full load."""
+    return _load(spark, tables_dir, billing.WIDE, "billing-adjustments-wide")
 
 
 def billing_adjustments_narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjustment records of narrow billing files, absent columns padded with nulls."""
-    return billing.billing_adjustments_of_layout(
-        _lines(spark, tables_dir), billing.NARROW, LOAD_AS_OF
+    return _load(spark, tables_dir, billing.NARROW, "billing-adjustments-narrow")
+
+
+def billing_adjustments_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The adjustments CSV folder read back with its 42-column schema."""
+    out = work_dir(spark, "billing-csv-roundtrip")
+    billing_load.load_adjustments(
+        _lines(spark, tables_dir), f"{out}/adjustments", f"{out}/rejects", LOAD_AS_OF
+    )
+    return billing_load.read_adjustments_csv(spark, f"{out}/adjustments")
+
+
+def billing_adjustments_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjustments loaded by incremental runs until no new file remains."""
+    state = work_dir(spark, "billing-incremental")
+    files = read_table(spark, tables_dir, "bill_files")
+    lines = _lines(spark, tables_dir)
+    while billing_load.run_incremental(spark, files, lines, state) > 0:
+        pass
+    return billing_load.incremental_adjustments(spark, state)
+
+
+def billing_adjustments_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored adjustments after upserting every delivery by file name."""
+    target = work_dir(spark, "billing-merge")
+    billing_load.apply_deliveries(
+        spark, read_table(spark, tables_dir, "bill_files"), _lines(spark, tables_dir), target,
+        LOAD_AS_OF,
     )
+    return billing_load.current_adjustments(spark, target)
 
 
 def billing_adjustments_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,8 +223,19 @@ def _text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token counts over all text lines."""
-    return words.word_count(_text(spark, tables_dir))
+    """Token counts over all text lines, written as one text file of ``(word,count)`` lines
+    and read back from it."""
+    out = work_dir(spark, "word-count")
+    counts = words.word_count(_text(spark, tables_dir))
+    text_write_single(words.word_count_lines(counts), out)
+    return words.read_word_count_lines(spark, out)
+
+
+def text_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text lines copied to a new folder as text files; returns the copied rows."""
+    lines = _text(spark, tables_dir)
+    words.copy_text(lines, work_dir(spark, "text-copy"))
+    return lines.select("doc_name", "line_no", "value")
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,6 +51,33 @@ def word_count_lines(counts: DataFrame) -> DataFrame:
     return counts.select(F.format_string("(%s,%d)", "Name", "Id").alias("value"))
 
 
+WORD_COUNT_LINE = r"(?s)^\((.*),(-?\d+)\)$"
+
+
+def read_word_count_lines(spark, path: str) -> DataFrame:
+    """Parse ``(word,count)`` lines back into ``Name, Id`` (the count is the last field, so
+    words holding commas or parentheses survive)."""
+    text = spark.read.option("lineSep", "\n").text(path)
+    return text.select(
+        F.regexp_extract("value", WORD_COUNT_LINE, 1).alias("Name"),
+        F.regexp_extract("value", WORD_COUNT_LINE, 2).cast("bigint").alias("Id"),
+    )
+
+
+def copy_text(lines: DataFrame, path: str) -> None:
+    """Write text lines as text files, one line per row, a folder per document, in line
+    order within each file; fails if ``path`` exists."""
+    (
+        lines.select("doc_name", "line_no", "value")
+        .sortWithinPartitions("doc_name", "line_no")
+        .drop("line_no")
+        .write.mode("errorifexists")
+        .option("lineSep", "\n")
+        .partitionBy("doc_name")
+        .text(path)
+    )
+
+
 def word_count_top_k(lines: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens, ties by token in binary order; ``rank`` 1-based.
 
