@@ -18,16 +18,43 @@ from pyspark.sql import functions as F
 # One field: a run of ordinary characters or quoted stretches, after its leading delimiter.
 # Possessive quantifiers keep the scan linear, with no backtracking on long free text.
 FIELD_PATTERN = r'\|((?:[^|"]++|"[^"]*+(?:"|$))*+)'
-ENCLOSING_QUOTES = r'(?s)^"(.*)"$'
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _has_quote(line: Column) -> Column:
+    return F.instr(line, '"') > 0
+
+
+def _unquoted_or_null(f: Column) -> Column:
+    """Drop enclosing quotes; an empty field becomes null."""
+    enclosed = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+    value = F.when(enclosed, f.substr(F.lit(2), F.length(f) - 2)).otherwise(f)
+    return F.nullif(value, F.lit(""))
 
 
 def split_fields(line: Column | str) -> Column:
-    """``array<string>`` of the fields of a pipe-delimited line (see module docstring)."""
-    line = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(FIELD_PATTERN), 1)
-    return F.transform(
-        raw, lambda f: F.nullif(F.regexp_replace(f, ENCLOSING_QUOTES, "$1"), F.lit(""))
+    """``array<string>`` of the fields of a pipe-delimited line (see module docstring).
+
+    Lines without a quote take a plain split on the delimiter; only lines holding a quote
+    run the quote-aware scan. Both give the same fields for quote-free lines.
+    """
+    line = _col(line)
+    plain = F.transform(F.split(line, r"\|", -1), lambda f: F.nullif(f, F.lit("")))
+    scanned = F.transform(
+        F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(FIELD_PATTERN), 1),
+        _unquoted_or_null,
     )
+    return F.when(_has_quote(line), scanned).otherwise(plain)
+
+
+def field_count(line: Column | str) -> Column:
+    """Number of fields of a line, counting only pipes outside quotes (int)."""
+    line = _col(line)
+    pipes = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
+    return F.when(_has_quote(line), F.size(split_fields(line))).otherwise(pipes + 1).cast("int")
 
 
 def field(fields: Column | str, index: int | Column) -> Column:
@@ -66,6 +93,7 @@ FIRST_FIELD_PATTERN = r'^((?:[^|"]++|"[^"]*+(?:"|$))*+)'
 def first_field(line: Column | str) -> Column:
     """Field 0 of a pipe-delimited line, parsed like :func:`split_fields` but without
     splitting the rest of the line."""
-    line = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract(line, FIRST_FIELD_PATTERN, 1)
-    return F.nullif(F.regexp_replace(raw, ENCLOSING_QUOTES, "$1"), F.lit(""))
+    line = _col(line)
+    plain = F.nullif(F.substring_index(line, "|", 1), F.lit(""))
+    scanned = _unquoted_or_null(F.regexp_extract(line, FIRST_FIELD_PATTERN, 1))
+    return F.when(_has_quote(line), scanned).otherwise(plain)

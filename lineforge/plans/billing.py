@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from lineforge.functions.fields import (
     field,
+    field_count,
     first_field,
     is_blank,
     path_basename,
@@ -89,24 +90,29 @@ def detect_layouts(lines: DataFrame) -> DataFrame:
     """One row per file with a non-blank line: ``file_path, file_name, first_line_no,
     first_width, layout``.
 
-    Repeated copies of a line do not matter here (the minimum is the same), so no
-    de-duplication shuffle is needed; the aggregate combines map-side.
+    Each non-blank line contributes its field count (a cheap pipe count unless the line
+    holds a quote), and the aggregate keeps the count of the lowest line number. Every
+    buffer is fixed-width, so it runs as a hash aggregate that combines map-side: one row
+    per file and task is shuffled and no line text is sorted. Repeated copies of a line do
+    not matter (the minimum is the same), so no de-duplication is needed.
     """
     first = (
         lines.where(~is_blank("line"))
+        .select("file_path", "line_no", field_count("line").alias("width"))
         .groupBy("file_path")
         .agg(
             F.min("line_no").alias("first_line_no"),
-            F.min_by("line", "line_no").alias("first_line"),
+            F.min_by("width", "line_no").alias("first_width"),
         )
     )
-    width = F.size(split_fields("first_line")).cast("int")
     return first.select(
         "file_path",
         path_basename("file_path").alias("file_name"),
         "first_line_no",
-        width.alias("first_width"),
-        F.when(width == WIDE_WIDTH, F.lit(WIDE)).otherwise(F.lit(NARROW)).alias("layout"),
+        "first_width",
+        F.when(F.col("first_width") == WIDE_WIDTH, F.lit(WIDE))
+        .otherwise(F.lit(NARROW))
+        .alias("layout"),
     )
 
 

@@ -158,3 +158,4 @@ SELECT CAST(row_number() OVER (ORDER BY "Id" DESC, "Name" ASC) AS INTEGER) AS ra
        "Name", "Id"
 FROM counts ORDER BY "Id" DESC, "Name" ASC LIMIT 100
 """
+TEXT_COPY_SQL = "SELECT doc_name, line_no, value FROM text_lines"
