@@ -94,8 +94,13 @@ def billing_adjustments_merge(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def billing_adjustments_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adjustment records lacking a required field, one row per missing field."""
-    return billing.adjustment_rejects(_lines(spark, tables_dir))
+    """Adjustment records lacking a required field, one row per missing field: the rejects
+    table the load writes beside its adjustments folder, read back."""
+    out = work_dir(spark, "billing-rejects")
+    billing_load.load_adjustments(
+        _lines(spark, tables_dir), f"{out}/adjustments", f"{out}/rejects", LOAD_AS_OF
+    )
+    return spark.read.schema(billing_load.REJECT_DDL).parquet(f"{out}/rejects")
 
 
 def billing_layout_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,8 +192,11 @@ def sales_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_conversion_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw sales values that fail typing, per column and value."""
-    return sales.conversion_failures(_sales(spark, tables_dir))
+    """Raw sales values that fail typing, per column and value; the failing input rows are
+    written to a quarantine folder."""
+    raw = _sales(spark, tables_dir)
+    sales.quarantine(raw, work_dir(spark, "sales-quarantine"))
+    return sales.conversion_failures(raw)
 
 
 def sales_payment_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

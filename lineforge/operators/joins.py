@@ -49,6 +49,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return materialize_measured(df)[0]
 
 
+def join_measured(
+    big: DataFrame,
+    side: DataFrame,
+    side_bytes: int,
+    on: str | Sequence[str],
+    how: str = "inner",
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+) -> DataFrame:
+    """Join ``big`` to an already materialized side table of measured size."""
+    if side_bytes <= broadcast_limit:
+        side = F.broadcast(side)
+    return big.join(side, on=on, how=how)
+
+
 def join_checked(
     big: DataFrame,
     small: DataFrame,
@@ -63,6 +77,4 @@ def join_checked(
     the join is left to a shuffle join, where adaptive execution splits skewed keys.
     """
     side, _, size = materialize_measured(small)
-    if size <= broadcast_limit:
-        side = F.broadcast(side)
-    return big.join(side, on=on, how=how)
+    return join_measured(big, side, size, on, how, broadcast_limit)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,16 @@ def actor_credit_counts(actor: DataFrame, actor_info: DataFrame) -> DataFrame:
     return per_actor.unionByName(unknown)
 
 
+def _inside(file_uri: str, folder: str) -> bool:
+    """True when ``file_uri`` lies in ``folder`` (schemes compared only when both have one)."""
+    f, d = urlparse(file_uri), urlparse(folder)
+    if f.scheme and d.scheme and (f.scheme, f.netloc) != (d.scheme, d.netloc):
+        return False
+    f_path = unquote(f.path if f.scheme else file_uri).rstrip("/")
+    d_path = unquote(d.path if d.scheme else folder).rstrip("/")
+    return f_path == d_path or f_path.startswith(d_path + "/")
+
+
 def catalog_extract_load(
     spark: SparkSession, query: str, target_path: str, source_tables: dict[str, DataFrame]
 ) -> DataFrame:
@@ -60,10 +72,8 @@ def catalog_extract_load(
     for name, df in source_tables.items():
         df.createOrReplaceTempView(name)
     extract = spark.sql(query)
-    target = target_path.rstrip("/")
-    for f in extract.inputFiles():
-        if f.rstrip("/").startswith(target + "/") or f.rstrip("/") == target:
-            raise ValueError(f"target {target_path} is read by the extract query")
+    if any(_inside(f, target_path) for f in extract.inputFiles()):
+        raise ValueError(f"target {target_path} is read by the extract query")
     extract.write.mode("overwrite").parquet(target_path)
     return spark.read.parquet(target_path)
 

@@ -94,6 +94,12 @@ def failing_rows(raw: DataFrame) -> DataFrame:
     return raw.where(bad)
 
 
+def quarantine(raw: DataFrame, path: str) -> None:
+    """Write the input rows holding a value that fails typing to ``path`` (Parquet, raw
+    strings unchanged); fails if ``path`` exists."""
+    failing_rows(raw).write.mode("errorifexists").parquet(path)
+
+
 def payment_type_profile(raw: DataFrame) -> DataFrame:
     """Rows per exact raw payment type, with its trimmed lower-case form."""
     return (

@@ -43,9 +43,22 @@ def csv_scan(
     return reader.csv(path)
 
 
-def csv_write(df: DataFrame, path: str, *, mode: str = "errorifexists", header: bool = False) -> None:
-    """Write headerless comma-separated text; by default fails if ``path`` exists."""
-    df.write.mode(mode).options(**CSV_QUOTE_OPTIONS).option("header", header).csv(path)
+def csv_write(
+    df: DataFrame,
+    path: str,
+    *,
+    mode: str = "errorifexists",
+    header: bool = False,
+    keep_whitespace: bool = False,
+) -> None:
+    """Write comma-separated text (headerless by default); by default fails if ``path``
+    exists. Values are trimmed, as Spark's CSV writer does, unless ``keep_whitespace``."""
+    writer = df.write.mode(mode).options(**CSV_QUOTE_OPTIONS).option("header", header)
+    if keep_whitespace:
+        writer = writer.option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False
+        )
+    writer.csv(path)
 
 
 def csv_append(df: DataFrame, path: str) -> None:

@@ -5,6 +5,10 @@ size_bytes, modified_at, arrived_at``) from a folder that grows as files land. E
 micro-batch takes its files' lines from the line table and conforms them exactly like the
 batch load, with the batch's processing time as load time; adjustments and rejects go to
 commit-logged folders under the state folder. Files without lines add nothing.
+
+Each batch reads the line table once, keeping only its own files' lines (a broadcast
+semi-join against the batch's measured file list). A line table partitioned by arrival
+day, or lines read from the landed files themselves, lets that scan prune to the batch.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineforge.operators.joins import join_checked, materialize
+from lineforge.operators.joins import join_measured, materialize, materialize_measured
 from lineforge.plans.billing import (
     ADJUSTMENT_COLUMNS,
     ADJUSTMENT_DDL,
@@ -33,9 +37,14 @@ ARRIVAL_DDL = (
 def _ingest_batch(lines: DataFrame, state_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = materialize(batch.select("file_path").distinct())
-        batch_lines = join_checked(lines, arrived, "file_path", "left_semi")
-        records = materialize(conform_records(batch_lines, datetime.now(timezone.utc)))
+        load_time = datetime.now(timezone.utc)
+        arrived, _, arrived_bytes = materialize_measured(batch.select("file_path").distinct())
+        # One scan of the line table per batch: the batch's lines are written once and
+        # both the layout table and the records are computed from that small table.
+        batch_lines = materialize(
+            join_measured(lines, arrived, arrived_bytes, "file_path", "left_semi")
+        )
+        records = materialize(conform_records(batch_lines, load_time))
         attempt = committed.new_attempt()
         committed.write_attempt(
             accepted(records).select(*ADJUSTMENT_COLUMNS), f"{state_dir}/adjustments",

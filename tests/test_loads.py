@@ -171,3 +171,39 @@ def test_upsert_replaces_earlier_delivery_of_a_name(spark, scratch):
         (r.file_path, r.line_no, r.AdjustementCategory)
         for r in billing_load.current_adjustments(spark, target).collect()
     ) == got
+
+
+def test_extract_load_replaces_target_and_refuses_reading_it(spark, tables, scratch):
+    import pytest as _pytest
+
+    from lineforge.plans import actors
+
+    folder = f"{tables}/odd"
+    sources = {
+        "actor": read_table(spark, folder, "actor"),
+        "actor_info": read_table(spark, folder, "actor_info"),
+    }
+    target = f"{scratch}/target"
+    # A made-up row already in the target must disappear on replace.
+    spark.createDataFrame([(999, "OLD", "ROW")], "actor_id bigint, first_name string, last_name string") \
+        .write.parquet(target)
+    first = _rows(actors.catalog_extract_load(spark, actors.LOW_ID_ACTORS_QUERY, target, sources))
+    assert (999, "OLD", "ROW") not in first
+    assert all(r[0] < 20 for r in first)
+    again = _rows(actors.catalog_extract_load(spark, actors.LOW_ID_ACTORS_QUERY, target, sources))
+    assert again == first
+    sources["actor_target"] = spark.read.parquet(target)
+    with _pytest.raises(ValueError):
+        actors.catalog_extract_load(spark, "select * from actor_target", target, sources)
+
+
+def test_quarantine_holds_rows_failing_typing(spark, tables, scratch):
+    from lineforge.plans import sales
+
+    raw = read_table(spark, f"{tables}/odd", "sales_feed")
+    sales.quarantine(raw, f"{scratch}/q")
+    held = spark.read.parquet(f"{scratch}/q")
+    n_fail = sales.conversion_failures(raw).agg(F.sum("n_rows")).first()[0]
+    assert 0 < held.count() <= n_fail
+    typed = sales.type_sales(held)
+    assert typed.count() == held.count()
