@@ -186,6 +186,11 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sales_feed")
 
 
+def sales_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales feed row with its 13 columns typed."""
+    return sales.type_sales(_sales(spark, tables_dir))
+
+
 def sales_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sales paid by Visa."""
     return sales.sales_by_payment(_sales(spark, tables_dir))

@@ -118,12 +118,12 @@ def detect_layouts(lines: DataFrame) -> DataFrame:
 
 def record_candidates(lines: DataFrame, record_type: str = ADJUSTMENT_RECORD) -> DataFrame:
     """Distinct lines whose field 0 is exactly ``record_type``, split into ``fields``."""
+    # The exact test parses field 0 only; the full split runs once, after de-duplication.
     return (
-        lines.where(starts_record("line", record_type))
+        lines.where(starts_record("line", record_type) & (first_field("line") == F.lit(record_type)))
         .select("file_path", "line_no", "line")
         .distinct()
         .withColumn("fields", split_fields("line"))
-        .where(field("fields", 0) == F.lit(record_type))
     )
 
 
@@ -323,8 +323,8 @@ _AUDIT_SQL = {
     "InvoiceId": "file_name",
     "InvoiceVersion": "file_name",
     "BillingAccountNumber": "file_name",
-    "InvoiceProductionDate": "TIMESTAMPTZ '2027-01-01 00:00:00+00'",
-    "InvoiceScheduledDate": "TIMESTAMPTZ '2027-01-01 00:00:00+00'",
+    "InvoiceProductionDate": "TIMESTAMP '2027-01-01 00:00:00'",
+    "InvoiceScheduledDate": "TIMESTAMP '2027-01-01 00:00:00'",
     "InvoiceStatus": "'created'",
 }
 

@@ -212,6 +212,7 @@ typed AS (
 """
 _TYPED_COLUMNS = ", ".join(f'"{c}"' for c in SALES_COLUMNS)
 
+SALES_TYPED_SQL = f"WITH {SALES_TYPED_CTE_SQL} SELECT {_TYPED_COLUMNS} FROM typed"
 SALES_BY_PAYMENT_SQL = f"WITH {SALES_TYPED_CTE_SQL} SELECT {_TYPED_COLUMNS} FROM typed WHERE Payment_Type = 'Visa'"
 SALES_CONVERSION_FAILURES_SQL = f"""WITH {SALES_TYPED_CTE_SQL},
 checks AS (
