@@ -12,8 +12,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from lineforge.plans import (
     actors,
     adjustment_reports,
