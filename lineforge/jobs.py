@@ -126,6 +126,11 @@ def billing_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.load_report(read_table(spark, tables_dir, "bill_files"), _lines(spark, tables_dir))
 
 
+def billing_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per billing file: raw rows, distinct lines and repeated copies."""
+    return billing.repeated_lines(_lines(spark, tables_dir))
+
+
 def billing_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File names delivered more than once and their current delivery."""
     return folders.redelivered_files(read_table(spark, tables_dir, "bill_files"))
@@ -222,6 +227,16 @@ def sales_by_country_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.by_country_payment(_sales(spark, tables_dir))
 
 
+def sales_out_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed file: sale dates before or after the month the file is named for."""
+    return sales.out_of_month(_sales(spark, tables_dir))
+
+
+def sales_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed file: rows, distinct rows and repeated copies."""
+    return sales.repeated_rows(_sales(spark, tables_dir))
+
+
 def sales_price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile price per product."""
     return sales.price_quantiles(_sales(spark, tables_dir))

@@ -257,6 +257,17 @@ def record_type_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Per file: raw rows, distinct line numbers and rows that repeat an earlier copy of
+    the same line (a file loaded twice shows every line repeated)."""
+    per_line = lines.groupBy("file_path", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    return per_line.groupBy("file_path").agg(
+        F.sum("copies").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("n_repeated"),
+    )
+
+
 def load_report(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per delivered data file (names not starting with ``_`` or ``.``): layout, line
     count, adjustment records, rejected and loaded records."""
@@ -404,3 +415,9 @@ LEFT JOIN (SELECT file_path, count(*) AS n_adj,
            FROM records GROUP BY file_path) a ON b.file_path = a.file_path
 WHERE NOT starts_with(b.file_name, '_') AND NOT starts_with(b.file_name, '.')
 """
+BILLING_REPEATED_LINES_SQL = """
+SELECT file_path, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_lines,
+       CAST(sum(copies - 1) AS BIGINT) AS n_repeated
+FROM (SELECT file_path, line_no, count(*) AS copies FROM bill_lines GROUP BY file_path, line_no)
+GROUP BY file_path
+"""

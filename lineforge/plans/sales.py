@@ -149,6 +149,36 @@ def by_country_payment(raw: DataFrame) -> DataFrame:
     )
 
 
+# Monthly feed files are named sales_<yyyy>_<MM>.csv.
+FEED_FILE_MONTH = r"^sales_(\d{4})_(\d{2})\.csv$"
+
+
+def out_of_month(raw: DataFrame) -> DataFrame:
+    """Per feed file: rows, rows with a sale date, and dates before or after the month the
+    file is named for (null file month when the name does not follow the pattern)."""
+    year = F.regexp_extract("src_file", FEED_FILE_MONTH, 1)
+    month = F.regexp_extract("src_file", FEED_FILE_MONTH, 2)
+    start = F.when(year != "", F.try_to_date(F.concat_ws("-", year, month, F.lit("01")), "yyyy-MM-dd"))
+    typed = raw.select("src_file", date_from_mdy("Transaction_date").alias("d"), start.alias("start"))
+    return typed.groupBy("src_file").agg(
+        F.date_format(F.first("start"), "yyyy-MM").alias("file_month"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("d").alias("n_dated"),
+        F.count_if(F.col("d") < F.col("start")).alias("n_before"),
+        F.count_if(F.col("d") > F.last_day("start")).alias("n_after"),
+    )
+
+
+def repeated_rows(raw: DataFrame) -> DataFrame:
+    """Per feed file: rows, distinct rows and rows that repeat an earlier identical row."""
+    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return per_row.groupBy("src_file").agg(
+        F.sum("copies").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("n_repeated"),
+    )
+
+
 def price_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile price per product (bounded sketch per group)."""
     return (
@@ -246,3 +276,25 @@ SELECT Country, Payment_Type, count(*) AS n_sales, CAST(sum(Price) AS BIGINT) AS
        count(DISTINCT Name) AS n_names
 FROM typed GROUP BY ALL
 """
+SALES_OUT_OF_MONTH_SQL = f"""WITH
+files AS (
+  SELECT src_file, Transaction_date AS d,
+         CASE WHEN regexp_full_match(src_file, 'sales_[0-9]{{4}}_[0-9]{{2}}\\.csv')
+              THEN try_strptime(regexp_extract(src_file, '([0-9]{{4}}_[0-9]{{2}})', 1) || '_01',
+                                '%Y_%m_%d')::DATE END AS start
+  FROM (SELECT src_file, {_MDY_SQL} AS Transaction_date FROM sales_feed))
+SELECT src_file, strftime(any_value(start), '%Y-%m') AS file_month, count(*) AS n_rows,
+       count(d) AS n_dated, count(*) FILTER (WHERE d < start) AS n_before,
+       count(*) FILTER (WHERE d > last_day(start)) AS n_after
+FROM files GROUP BY src_file
+"""
+_FEED_COLUMNS = (
+    "src_file, Transaction_date, Product, Price, Payment_Type, Name, City, State, Country, "
+    "Account_Created, Last_Login, Latitude, Longitude, US_Zip"
+)
+SALES_REPEATED_ROWS_SQL = f"""
+SELECT src_file, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_distinct,
+       CAST(sum(copies - 1) AS BIGINT) AS n_repeated
+FROM (SELECT {_FEED_COLUMNS}, count(*) AS copies FROM sales_feed GROUP BY {_FEED_COLUMNS})
+GROUP BY src_file
+"""
