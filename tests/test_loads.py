@@ -171,6 +171,12 @@ def test_upsert_replaces_earlier_delivery_of_a_name(spark, scratch):
         (r.file_path, r.line_no, r.AdjustementCategory)
         for r in billing_load.current_adjustments(spark, target).collect()
     ) == got
+    before = _rows(billing_load.current_adjustments(spark, target))
+    run = billing_load.compact_deliveries(spark, target)
+    after = billing_load.current_adjustments(spark, target)
+    assert _rows(after) == before
+    read_dirs = {f.split("/run=")[1].split("/")[0] for f in after.inputFiles() if "/rows/" in f}
+    assert read_dirs == {str(run)}
 
 
 def test_extract_load_replaces_target_and_refuses_reading_it(spark, tables, scratch):
