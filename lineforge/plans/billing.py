@@ -17,8 +17,9 @@ Plan shape, chosen so that it holds for very large folders:
 * Only lines that can be adjustment records (a prefix filter pushed to the Parquet scan)
   are de-duplicated and split into fields. Repeated copies of a line are whole-row copies,
   so de-duplication is a hash ``distinct`` over the line's columns (no sort).
-* The per-file layout table is measured and broadcast when small, so the records are
-  joined where they lie: one hot file holding a third of all lines causes no skew.
+* The per-file layout table is broadcast when adaptive execution finds it small, so the
+  records are joined where they lie: one hot file holding a third of all lines causes no
+  skew. When it is large the join is a shuffle join with skewed partitions split.
 """
 
 from __future__ import annotations
@@ -37,7 +38,6 @@ from lineforge.functions.fields import (
     split_fields,
     starts_record,
 )
-from lineforge.operators.joins import join_checked
 
 # Field names of a wide record, fields 0-35 (spellings as the billing feed defines them).
 WIDE_FIELDS = [
@@ -160,7 +160,12 @@ def conform_records(
     if layouts is None:
         layouts = detect_layouts(lines)
     candidates = record_candidates(lines, ADJUSTMENT_RECORD)
-    joined = join_checked(candidates, layouts.select("file_path", "layout"), "file_path")
+    # Both sides reach the join through their own exchange (the records' de-duplication,
+    # the layouts' aggregate). Adaptive execution therefore sees the layout table's real
+    # size before the join runs: under the broadcast threshold it becomes a broadcast hash
+    # join and the records are never shuffled by file; above it the join stays a shuffle
+    # join whose skewed partitions (one hot file) are split.
+    joined = candidates.join(layouts.select("file_path", "layout"), "file_path")
     load_time = as_of_literal(as_of)
     name = path_basename("file_path")
     audit = {

@@ -19,12 +19,35 @@ def _plan(df) -> str:
 
 def test_adjustment_prefix_filter_is_pushed_and_layouts_broadcast(spark, tables):
     lines = read_table(spark, f"{tables}/sf0.01", "bill_lines")
-    plan = _plan(billing.billing_adjustments(lines))
+    adjustments = billing.billing_adjustments(lines)
+    adjustments.collect()
+    plan = _plan(adjustments)
     assert "StringStartsWith(line,ADJUSTMENTS)" in plan
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    final = plan.split("Final Plan")[1].split("Initial Plan")[0] if "Final Plan" in plan else plan
+    assert "BroadcastHashJoin" in final
+    assert "SortMergeJoin" not in final
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_large_layout_table_falls_back_to_a_shuffle_join(spark, tables):
+    lines = read_table(spark, f"{tables}/sf0.01", "bill_lines")
+    saved = {
+        k: spark.conf.get(k)
+        for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    }
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        adjustments = billing.billing_adjustments(lines)
+        n = adjustments.count()
+        plan = _plan(adjustments)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert n == billing.billing_adjustments(lines).count()
+
+
 def test_scans_read_only_needed_columns(spark, tables):
     files = read_table(spark, f"{tables}/sf0.01", "bill_files")
     lines = read_table(spark, f"{tables}/sf0.01", "bill_lines")
