@@ -65,8 +65,9 @@ def catalog_extract_load(
     """Run ``query`` as one SQL statement over ``source_tables`` and replace the Parquet
     table at ``target_path`` with the result; returns the stored table.
 
-    The whole query runs in the source engine (here Spark SQL over the given tables), as
-    it would in a database. A target whose files the query reads is refused, since
+    The whole query runs in the source engine (here Spark SQL over the given tables, which
+    are registered as temporary views under their names in ``spark``), as it would in a
+    database. A target whose files the query reads is refused, since
     overwriting it would destroy the input before it is read.
     """
     for name, df in source_tables.items():
