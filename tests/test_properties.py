@@ -3,6 +3,8 @@ random lines (generated text, made up for the tests)."""
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -73,3 +75,29 @@ def test_field_count_matches_split(spark):
     df = spark.createDataFrame([(s,) for s in samples], "line string")
     rows = df.select(field_count("line").alias("n"), F.size(split_fields("line")).alias("m")).collect()
     assert all(r.n == r.m for r in rows)
+
+
+def int_by_definition(text):
+    """Trimmed optional sign, digits, optional '.' and digits: truncated toward zero if it
+    fits in 32 bits; anything else (including text without digits or a point) is None."""
+    if text is None:
+        return None
+    t = text.strip(" ")
+    m = re.fullmatch(r"([+-]?)(\d*)(\.\d*)?", t)
+    if not m or (m.group(2) == "" and m.group(3) is None):
+        return None
+    value = int(m.group(2) or "0")
+    value = -value if m.group(1) == "-" else value
+    return value if -(2**31) <= value < 2**31 else None
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.text(alphabet=" +-.0123456789,a", max_size=12)),
+                       min_size=1, max_size=40))
+def test_int_truncation_matches_definition(spark, values):
+    from lineforge.functions import int_truncated
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.n for r in df.select("i", int_truncated("v").alias("n")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == int_by_definition(v), repr(v)
