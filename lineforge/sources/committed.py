@@ -10,6 +10,7 @@ Readers only see attempts named in the log, and for each run only the first atte
 committed. A run that stops before its commit leaves an attempt nobody reads; a run that is
 replayed after it committed (a restarted stream re-running its last batch) adds an attempt
 that is ignored. Either way every run's rows appear exactly once, and nothing is deleted.
+A table has one writer at a time (one loader, or one streaming query).
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StringType, StructType
 
 COMMIT_SCHEMA = "run_id bigint, attempt string, committed_at timestamp"
