@@ -63,3 +63,35 @@ def test_word_count_combines_map_side_without_python(spark, tables):
     assert plan.count("HashAggregate") >= 4
     assert "SortAggregate" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _jobs_run(spark, group, action):
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_load_job_count_does_not_grow_with_files(spark, tables, scratch):
+    from lineforge.plans import billing_load
+
+    counts = []
+    for i, table_set in enumerate(["sf0.001", "sf0.01"]):
+        lines = read_table(spark, f"{tables}/{table_set}", "bill_lines")
+        out = f"{scratch}/{table_set}"
+        counts.append(
+            _jobs_run(
+                spark,
+                f"load-{i}",
+                lambda: billing_load.load_adjustments(lines, f"{out}/a", f"{out}/r").count(),
+            )
+        )
+    n_files = [
+        read_table(spark, f"{tables}/{t}", "bill_lines").select("file_path").distinct().count()
+        for t in ("sf0.001", "sf0.01")
+    ]
+    assert n_files[0] != n_files[1]
+    assert counts[0] == counts[1]
