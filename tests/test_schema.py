@@ -17,7 +17,7 @@ def test_spec_pairs_and_ddl_agree_and_ignore_case():
 
 def test_students_typed_by_position_and_looked_up(spark):
     raw = spark.createDataFrame(
-        [("101", "Uttam", "88.23"), ("102", "Ram", "99.21"), ("103", "Shyam", "89.20"),
+        [("101", "Meera", "88.23"), ("102", "Ram", "99.21"), ("103", "Shyam", "89.20"),
          (" 104", "Ram", "88,23"), ("105x", None, "n/a"), ("106", "RAM", "101.50"),
          ("102", "Ram", "99.21")],
         "c1 string, c2 string, c3 string",
