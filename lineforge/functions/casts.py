@@ -2,7 +2,8 @@
 
 Each function validates the text with a regular expression first and only then converts
 it, so the result never depends on the session's ANSI setting and bad values become null
-instead of failing the job.
+instead of failing the job. Patterns end in ``\\z`` (true end of text), so a value with a
+trailing line break does not pass.
 """
 
 from __future__ import annotations
@@ -11,18 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, then digits with an optional fraction, or a bare fraction ('.5', '.', '5.').
-INT_TEXT = r"^([+-]?)(\d*)(?:\.\d*)?$"
-INT_TEXT_HAS_DIGIT_OR_POINT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d*)$"
+INT_TEXT = r"^([+-]?)(\d*)(?:\.\d*)?\z"
+INT_TEXT_HAS_DIGIT_OR_POINT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d*)\z"
 # Decimal text with optional sign and exponent.
-DOUBLE_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+DOUBLE_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 # Amounts: optional '-', digits, optional '.' and one or two digits (after trimming and
 # removing thousands commas).
-AMOUNT_TEXT = r"^-?\d+(?:\.\d{1,2})?$"
+AMOUNT_TEXT = r"^-?\d+(?:\.\d{1,2})?\z"
 # Month/day/year with one- or two-digit month and day and a four-digit year.
-MDY_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}$"
+MDY_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 # yyyy, yyyy-M or yyyy-M-d, optionally followed by a space or 'T' and anything.
-ISO_PREFIX_TEXT = r"(?s)^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[ T].*)?$"
-YYYYMMDD_TEXT = r"^\d{8}$"
+ISO_PREFIX_TEXT = r"(?s)^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[ T].*)?\z"
+YYYYMMDD_TEXT = r"^\d{8}\z"
 
 
 def _col(c: Column | str) -> Column:

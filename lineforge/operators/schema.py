@@ -48,9 +48,9 @@ def typed_value(text: Column, data_type: DataType) -> Column:
         return int_truncated(text).try_cast(data_type)
     if isinstance(data_type, LongType):
         t = F.trim(text)
-        sign = F.regexp_extract(t, r"^([+-]?)(\d*)(?:\.\d*)?$", 1)
-        digits = F.regexp_extract(t, r"^([+-]?)(\d*)(?:\.\d*)?$", 2)
-        ok = t.rlike(r"^[+-]?(?:\d+(?:\.\d*)?|\.\d*)$")
+        sign = F.regexp_extract(t, r"^([+-]?)(\d*)(?:\.\d*)?\z", 1)
+        digits = F.regexp_extract(t, r"^([+-]?)(\d*)(?:\.\d*)?\z", 2)
+        ok = t.rlike(r"^[+-]?(?:\d+(?:\.\d*)?|\.\d*)\z")
         return F.when(ok, F.concat(sign, F.lit("0"), digits).try_cast("bigint"))
     if isinstance(data_type, (DoubleType, FloatType)):
         return double_strict(text).try_cast(data_type)

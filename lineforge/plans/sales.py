@@ -150,7 +150,7 @@ def by_country_payment(raw: DataFrame) -> DataFrame:
 
 
 # Monthly feed files are named sales_<yyyy>_<MM>.csv.
-FEED_FILE_MONTH = r"^sales_(\d{4})_(\d{2})\.csv$"
+FEED_FILE_MONTH = r"^sales_(\d{4})_(\d{2})\.csv\z"
 
 
 def out_of_month(raw: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def word_count_lines(counts: DataFrame) -> DataFrame:
     return counts.select(F.format_string("(%s,%d)", "Name", "Id").alias("value"))
 
 
-WORD_COUNT_LINE = r"(?s)^\((.*),(-?\d+)\)$"
+WORD_COUNT_LINE = r"(?s)^\((.*),(-?\d+)\)\z"
 
 
 def read_word_count_lines(spark, path: str) -> DataFrame:

@@ -114,3 +114,10 @@ def test_month_of_compact_dates(spark):
 def test_account_codes(spark):
     values = ["INV000000001_ABC_01.dat", "INV 00000001_ABC.dat", "INV000000001_A", "short", "_SUCCESS"]
     assert _one(spark, values, account_code) == ["ABC", "ABC", None, None, None]
+
+
+def test_trailing_line_breaks_do_not_pass(spark):
+    assert _one(spark, ["12\n", "12"], int_truncated) == [None, 12]
+    assert _one(spark, ["1.5\n"], double_strict) == [None]
+    assert _one(spark, ["2009-01-02\n", "2009-01-02 \n"], date_from_iso_prefix) == [None, dt.date(2009, 1, 2)]
+    assert _one(spark, ["20260420\n"], month_from_yyyymmdd) == [None]
