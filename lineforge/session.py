@@ -14,8 +14,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster this setting points at storage every executor can reach, and it is used as
-    is. Only when it is unset (a local session, as in tests) is a fresh local folder created
-    and registered, so that ``DataFrame.checkpoint()`` works everywhere.
+    is; a cluster session without it is refused. Only a local session (as in tests) without
+    the setting gets a fresh local folder, registered so that ``DataFrame.checkpoint()``
+    works too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,6 +24,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                f"set {CHECKPOINT_CONF} to storage shared by all executors; "
+                "a local temporary folder cannot hold state on a cluster"
+            )
         configured = tempfile.mkdtemp(prefix="lineforge-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
