@@ -15,8 +15,10 @@ A table has one writer at a time (one loader, or one streaming query).
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import datetime, timezone
+from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,7 +40,17 @@ def new_attempt() -> str:
     return uuid.uuid4().hex
 
 
+def _missing_local(path: str) -> bool:
+    """True for a local path (no scheme, or ``file:``) that does not exist."""
+    parsed = urlparse(path)
+    if parsed.scheme not in ("", "file"):
+        return False
+    return not os.path.exists(parsed.path if parsed.scheme else path)
+
+
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
+    if _missing_local(path):
+        return spark.createDataFrame([], COMMIT_SCHEMA)
     try:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(path)
         log.inputFiles()
