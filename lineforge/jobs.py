@@ -126,6 +126,11 @@ def billing_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.load_report(read_table(spark, tables_dir, "bill_files"), _lines(spark, tables_dir))
 
 
+def billing_stray_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per billing file: layout, first width and lines of another width."""
+    return billing.stray_widths(_lines(spark, tables_dir))
+
+
 def billing_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per billing file: raw rows, distinct lines and repeated copies."""
     return billing.repeated_lines(_lines(spark, tables_dir))

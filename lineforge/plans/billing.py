@@ -262,6 +262,26 @@ def record_type_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def stray_widths(lines: DataFrame) -> DataFrame:
+    """Per file with a non-blank line: its layout and first width, the distinct non-blank
+    lines, and how many of them have a different field count (records of another width,
+    which never change the layout)."""
+    widths = (
+        lines.where(~is_blank("line"))
+        .select("file_path", "line_no", field_count("line").alias("width"))
+        .distinct()
+    )
+    layouts = detect_layouts(lines).select("file_path", "layout", "first_width")
+    return (
+        widths.join(layouts, "file_path")
+        .groupBy("file_path", "layout", "first_width")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_if(F.col("width") != F.col("first_width")).alias("n_other_width"),
+        )
+    )
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Per file: raw rows, distinct line numbers and rows that repeat an earlier copy of
     the same line (a file loaded twice shows every line repeated)."""
@@ -426,3 +446,10 @@ SELECT file_path, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_lines,
 FROM (SELECT file_path, line_no, count(*) AS copies FROM bill_lines GROUP BY file_path, line_no)
 GROUP BY file_path
 """
+BILLING_STRAY_WIDTHS_SQL = f"""WITH {BILLING_RECORDS_CTE_SQL}
+SELECT l.file_path, l.layout, l.first_width, count(*) AS n_lines,
+       count(*) FILTER (WHERE len(p.f) <> l.first_width) AS n_other_width
+FROM parsed p JOIN layouts l ON p.file_path = l.file_path
+WHERE NOT p.blank
+GROUP BY l.file_path, l.layout, l.first_width
+"""
