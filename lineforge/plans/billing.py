@@ -271,7 +271,13 @@ def stray_widths(lines: DataFrame) -> DataFrame:
         .select("file_path", "line_no", field_count("line").alias("width"))
         .distinct()
     )
-    layouts = detect_layouts(lines).select("file_path", "layout", "first_width")
+    # The first width comes from the same de-duplicated widths, so the lines are read once
+    # (both branches share one exchange).
+    firsts = widths.groupBy("file_path").agg(F.min_by("width", "line_no").alias("first_width"))
+    layouts = firsts.withColumn(
+        "layout",
+        F.when(F.col("first_width") == WIDE_WIDTH, F.lit(WIDE)).otherwise(F.lit(NARROW)),
+    )
     return (
         widths.join(layouts, "file_path")
         .groupBy("file_path", "layout", "first_width")
