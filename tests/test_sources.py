@@ -97,3 +97,25 @@ def test_file_name_sql_function(spark):
     assert got == "INV1.dat"
     df = spark.createDataFrame([("/a/b/c.dat",)], "p string")
     assert df.select(F.expr("get_only_file_name(p)")).first()[0] == "c.dat"
+
+
+def test_load_billing_folder_end_to_end(spark, scratch):
+    from lineforge.plans import billing_load
+
+    # Made-up narrow billing file: one good adjustment, one missing its sub-category.
+    _write(
+        f"{scratch}/landing/in/INV000000007_GGG_01.dat",
+        "HEADER|7|GGG|20260301|01|CSS1\n"
+        "ADJUSTMENTS|CREDIT|PROMO|20260302|-5.00|TX7\n"
+        "ADJUSTMENTS|CREDIT||20260303|1.00|TX7\n"
+        "TRAILER|x\n",
+    )
+    out = f"{scratch}/out"
+    rows = billing_load.load_billing_folder(spark, f"{scratch}/landing", f"{out}/a", f"{out}/r")
+    assert [(r.InvoiceId, r.AdjustmentAmount) for r in rows.collect()] == [
+        ("INV000000007_GGG_01.dat", "-5.00")
+    ]
+    back = billing_load.read_adjustments_csv(spark, f"{out}/a").collect()
+    assert len(back) == 1 and back[0].AdjustementSubCategory == "PROMO"
+    rejects = spark.read.parquet(f"{out}/r").collect()
+    assert [(r.line_no, r.missing_field) for r in rejects] == [(3, "AdjustementSubCategory")]
