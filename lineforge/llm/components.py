@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ends = edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint")).where("a <> b")
     current = stored(ends.mapInArrow(_local_stars, "a bigint, b bigint"))
-    while True:
+    while not current.isEmpty():
         both = current.union(current.select("b", "a"))
         least = (
             both.groupBy("a", F.xxhash64("a").alias("spread"))

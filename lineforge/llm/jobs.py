@@ -5,9 +5,16 @@ Every function takes ``(spark, tables_dir)``, reads whole tables and returns the
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lineforge.llm.minhash import near_duplicates
+from lineforge.llm.packing import pack_documents
+from lineforge.llm.vector_links import near_vectors
+from lineforge.llm.vector_search import top_matches
+from lineforge.llm.vectors import usable
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,3 +24,33 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_duplicates(_table(spark, tables_dir, "documents"), words=2, similarity_percent=80)
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.95)
+
+
+def embedding_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding, by integer inner product."""
+    vectors = _table(spark, tables_dir, "embeddings").where(usable())
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = vectors.select("vec_id", scaled.alias("weights"))
+    return top_matches(vectors.where("vec_id % 50 = 0"), vectors, k=5).withColumn(
+        "rank", F.col("rank").cast("int")
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens, with a checksum of each piece."""
+    pieces = pack_documents(
+        _table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), window=1024
+    )
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset",
+    )
