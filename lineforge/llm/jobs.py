@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lineforge.llm.minhash import near_duplicates
 from lineforge.llm.packing import pack_documents
+from lineforge.llm.pieces import encode_documents
 from lineforge.llm.vector_links import near_vectors
 from lineforge.llm.vector_search import top_matches
 from lineforge.llm.vectors import usable
@@ -54,3 +55,16 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset",
     )
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the subword ids of every document and of the text they decode to."""
+    encoded = encode_documents(
+        _table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model")
+    )
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
