@@ -12,8 +12,8 @@ from lineforge.operators.joins import materialize, materialize_measured
 
 # Buckets with at most so many open pairs for each of their items are compared pair by pair.
 PAIRS_PER_ITEM = 4
-# Each item is held against so many members of its bucket in the first round.
-PIVOTS = 3
+# Members of its bucket that each item is held against in the first round, twice as many next.
+PIVOTS = 1
 # Rounds of comparing with a few members before all open pairs are compared.
 PIVOT_ROUNDS = 2
 # Items on either side of a block that one task compares.
