@@ -7,12 +7,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineforge.llm.line_dedup import drop_repeated_lines
 from lineforge.llm.minhash import near_duplicates
 from lineforge.llm.packing import pack_documents
 from lineforge.llm.pieces import encode_documents
+from lineforge.llm.toxicity import (
+    ToxicityModel,
+    fit_toxicity,
+    score_toxicity,
+)
 from lineforge.llm.vector_links import near_vectors
 from lineforge.llm.vector_search import top_matches
 from lineforge.llm.vectors import usable
@@ -68,3 +74,30 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def line_deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, without the lines that repeat or nearly repeat those of other documents."""
+    return drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def _held_out() -> Column:
+    """A third of the documents, never used for fitting."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> ToxicityModel:
+    """Fitted on labelled documents outside the held-out third."""
+    return fit_toxicity(docs, _table(spark, tables_dir, "labels").where(~_held_out()))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, and whether it was held out from fitting."""
+    docs = _table(spark, tables_dir, "documents")
+    scores = score_toxicity(docs, toxicity_model(spark, docs, tables_dir))
+    return scores.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
