@@ -10,9 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineforge.llm.language import identify_language
 from lineforge.llm.line_dedup import drop_repeated_lines
 from lineforge.llm.minhash import near_duplicates
 from lineforge.llm.packing import pack_documents
+from lineforge.llm.page_text import extract_pages
 from lineforge.llm.pieces import encode_documents
 from lineforge.llm.toxicity import (
     ToxicityModel,
@@ -101,3 +103,22 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every web page, from its text, its markup, its address and its host."""
+    host = F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)
+    declared = F.regexp_extract("html", r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", 1)
+    return identify_language(
+        _table(spark, tables_dir, "pages"),
+        key="page_id",
+        text=F.col("html"),
+        declared=declared,
+        host=F.nullif(host, F.lit("")),
+        suffix=F.nullif(F.regexp_extract(host, r"\.([^.]+)$", 1), F.lit("")),
+    )
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(_table(spark, tables_dir, "pages"))
