@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # Ends of documents that a task places at a time; bounds its memory.
 PLACED_TOGETHER = 16_384
-# Words whose ids a task remembers at most.
-REMEMBERED_WORDS = 800_000
+# Words, and parts of words, whose ids a task remembers at most.
+REMEMBERED_WORDS = 1_000_000
 
 _WORDS = re.compile(r" (?=\S)")
-_PLAIN = re.compile(r"( ?[^\W\d_]+)([^\w\s'][^\w\s]*)?")
+# How byte-level vocabularies of this family part a text before they merge bytes.
+_PARTS = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 
 
 class OpenWindows:
@@ -81,53 +87,42 @@ def _token_ids(path: str):
     The tokenizer never merges across the start of a word, so texts are cut in front of
     spaces that precede other characters, and the ids of each distinct word are found once.
     """
-    import os
-    from array import array
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(path)
     specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    tokenize = tokenizer.model.tokenize
     # Byte-level vocabularies write bytes as characters: visible Latin-1 ones as themselves,
     # the others from U+0100 on.
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    letters = {b: 256 + i for i, b in enumerate(hidden)}
-
-    def encoded(text: str) -> bytes:
-        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
+    space = chr(letters[ord(" ")])
 
-    class Words(dict):
-        def __missing__(self, word: str) -> bytes:
-            plain = _PLAIN.fullmatch(word)
-            if plain and plain[1].strip(" ").isalpha():
-                parts = plain.groups()
-                ids = parts_ids[parts[0]] + (parts_ids[parts[1]] if parts[1] else b"")
+    class Parts(dict):
+        def __missing__(self, part: str) -> bytes:
+            if part[:1] == " " and part.isascii() and part[1:].isalpha():
+                written = space + part[1:]
             else:
-                ids = encoded(word)
-            self[word] = ids
+                written = part.encode().decode("latin-1").translate(letters)
+            tokens = tokenize(written)
+            ids = self[part] = array("I", [t.id for t in tokens]).tobytes()
             return ids
 
-    class Parts(dict):
-        """Runs of letters or of punctuation, which the tokenizer never splits further."""
+    parts = Parts()
 
-        def __missing__(self, part: str) -> bytes:
-            written = part.encode().decode("latin-1").translate(letters)
-            ids = array("I", [t.id for t in tokenizer.model.tokenize(written)]).tobytes()
-            self[part] = ids
+    class Words(dict):
+        def __missing__(self, word: str) -> bytes:
+            ids = self[word] = b"".join(map(parts.__getitem__, _PARTS.findall(" " + word)))
             return ids
 
-    words, parts_ids = Words(), Parts()
+    words = Words()
 
     def ids(text: str) -> bytes:
         if any(s in text for s in specials):
-            return encoded(text)
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = _WORDS.split(text)
-        if len(words) + len(parts_ids) > REMEMBERED_WORDS:
-            words.clear()
-            parts_ids.clear()
-        return b"".join([words[first], *map(words.__getitem__, map(" ".__add__, rest))])
+        for known in (words, parts):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+        return b"".join([*map(parts.__getitem__, _PARTS.findall(first)), *map(words.__getitem__, rest)])
 
     return ids
 

@@ -7,47 +7,49 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words whose ids a task remembers at most.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
+# Texts encoded at a time; their words are held in memory together.
+TEXTS = 100
 SPACE = "▁"
 
 
-def merge(symbols: list[str], scores: dict[str, float]) -> list[str]:
-    """Join adjacent symbols into pieces, best score first and leftmost among equals.
+def merge(symbols: list[str], ranks: dict[str, int]) -> list[str]:
+    """Join adjacent symbols into pieces, best rank first and leftmost among equals.
 
-    The agenda holds every adjacent pair that forms a piece. A pair that an earlier merge has
-    changed is recognised by its length and passed over.
+    The agenda holds ``rank << 32 | position`` for every adjacent pair that forms a piece. An
+    entry whose pair an earlier merge has changed no longer has its rank and is passed over.
     """
-    last = len(symbols)
+    rank_of, last = ranks.get, len(symbols)
+    pairs = enumerate(zip(symbols, symbols[1:], strict=False))
+    agenda = [r << 32 | i for i, (a, b) in pairs if (r := rank_of(a + b)) is not None]
+    if not agenda:
+        return symbols
+    heapq.heapify(agenda)
     before, after = list(range(-1, last - 1)), list(range(1, last + 1))
-    agenda: list[tuple[float, int, int, str]] = []
-
-    def propose(left: int, right: int) -> None:
-        if left >= 0 and right < last:
-            piece = symbols[left] + symbols[right]
-            score = scores.get(piece)
-            if score is not None:
-                heapq.heappush(agenda, (-score, left, right, piece))
-
-    for i in range(last - 1):
-        propose(i, i + 1)
     while agenda:
-        _, left, right, piece = heapq.heappop(agenda)
-        a, b = symbols[left], symbols[right]
-        if not a or not b or len(a) + len(b) != len(piece):
+        entry = heapq.heappop(agenda)
+        left = entry & 0xFFFFFFFF
+        right, start = after[left], symbols[left]
+        if not start or right == last:
+            continue
+        piece = start + symbols[right]
+        if rank_of(piece) != entry >> 32:
             continue
         symbols[left], symbols[right] = piece, ""
-        follower = after[right]
-        after[left] = follower
-        if follower < last:
-            before[follower] = left
-        propose(before[left], left)
-        propose(left, follower)
+        after[left] = right = after[right]
+        if right < last:
+            before[right] = left
+            if (rank := rank_of(piece + symbols[right])) is not None:
+                heapq.heappush(agenda, rank << 32 | left)
+        if (left := before[left]) >= 0 and (rank := rank_of(symbols[left] + piece)) is not None:
+            heapq.heappush(agenda, rank << 32 | left)
     return [s for s in symbols if s]
 
 
@@ -65,7 +67,8 @@ class PieceCodec:
             for i in range(size)
             if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))
         ]
-        self.scores = {names[i]: library.get_score(i) for i in plain}
+        order = {s: r for r, s in enumerate(sorted({-library.get_score(i) for i in plain}))}
+        self.ranks = {names[i]: order[-library.get_score(i)] for i in plain}
         self.ids = {names[i]: i for i in plain}
         self.bytes = {int(names[i][3:5], 16): i for i in range(size) if library.is_byte(i)}
         self.texts = [n.replace(SPACE, " ").encode() for n in names]
@@ -77,14 +80,17 @@ class PieceCodec:
         self.begin, self.end = (
             array("I", [i]).tobytes() for i in (library.bos_id(), library.eos_id())
         )
-        # No piece runs from a word into the next one, so words can be encoded one by one.
-        inside = any(re.search(f"[^{SPACE}]{SPACE}", n) for n in self.ids)
+        # Two characters that follow each other in no piece are never merged, nor is anything
+        # across them, so a text can be cut there. In most vocabularies words start so.
+        self.joined = {n[i : i + 2] for n in self.ids for i in range(len(n) - 1)}
+        inside = any(pair[1] == SPACE != pair[0] for pair in self.joined)
         self.words = re.compile(".+" if inside else f"{SPACE}+[^{SPACE}]*", re.DOTALL).findall
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, list[int]] = {}
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_part(self, part: str) -> list[int]:
         ids = []
-        for piece in merge(list(word), self.scores):
+        for piece in merge(list(part), self.ranks):
             found = self.ids.get(piece)
             if found is not None:
                 ids.append(found)
@@ -92,6 +98,16 @@ class PieceCodec:
                 ids += [self.bytes[b] for b in piece.encode()]
             else:
                 ids.append(self.library.unk_id())
+        self.parts[part] = ids
+        return ids
+
+    def _encode_word(self, word: str) -> list[int]:
+        joined, parts, start, ids = self.joined, self.parts, 0, []
+        cuts = [i for i, pair in enumerate(map(add, word, word[1:]), 1) if pair not in joined]
+        for end in [*cuts, len(word)]:
+            part = word[start:end]
+            ids += parts.get(part) or self._encode_part(part)
+            start = end
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -101,9 +117,10 @@ class PieceCodec:
         ids stand wherever they differ.
         """
         split = [self.words(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
+        for known in (self.known, self.parts):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+        new = [w for w in set().union(*split) if w not in self.known]
         own = map(self._encode_word, new)
         checks = self.library.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1)
         for word, ids, check in zip(new, own, checks, strict=True):
@@ -127,7 +144,8 @@ def _round_trip(path: str):
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(path)
         for batch in batches:
-            ids = codec.encode([t or "" for t in batch["text"].to_pylist()])
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            ids = [x for i in range(0, len(texts), TEXTS) for x in codec.encode(texts[i : i + TEXTS])]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
