@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineforge.llm.components import connected_components
-from lineforge.operators.joins import materialize, materialize_measured
+from lineforge.operators.joins import join_measured, materialize, materialize_measured
 
 # Buckets with at most so many open pairs for each of their items are compared pair by pair.
 PAIRS_PER_ITEM = 4
@@ -154,13 +154,10 @@ def linked_groups(
     of their bucket only, which joins such groups in few rounds. What is open afterwards is
     compared in blocks, or pair by pair where the caller has no way to compare blocks.
     """
-    sizes = entries.groupBy("bucket", F.xxhash64("bucket").alias("spread")).agg(
-        F.count("*").alias("n")
-    )
-    shared = sizes.where("n > 1").select(F.col("bucket").alias("shared"))
-    entries = materialize(
-        entries.join(shared, F.col("bucket") == F.col("shared")).select("bucket", "item")
-    )
+    sizes = entries.groupBy(F.col("bucket").alias("shared")).agg(F.count("*").alias("n"))
+    shared, _, size = materialize_measured(sizes.where("n > 1").select("shared"))
+    shared = shared.withColumnRenamed("shared", "bucket")
+    entries = materialize(join_measured(entries, shared, size, "bucket", "left_semi"))
     links = groups = None
     for turn in range(PIVOT_ROUNDS + 1):
         opened = _open_buckets(entries, groups)

@@ -81,7 +81,7 @@ def place(lengths: list[int], window: int) -> list[tuple[int, int]]:
 
 
 @lru_cache(maxsize=1)
-def _token_ids(path: str):
+def _token_ids(path: str, remembered: int):
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
     The tokenizer never merges across the start of a word, so texts are cut in front of
@@ -120,18 +120,18 @@ def _token_ids(path: str):
             return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = _WORDS.split(text)
         for known in (words, parts):
-            if len(known) > REMEMBERED_WORDS:
+            if len(known) > remembered:
                 known.clear()
         return b"".join([*map(parts.__getitem__, _PARTS.findall(first)), *map(words.__getitem__, rest)])
 
     return ids
 
 
-def _pack(path: str, window: int, end_id: int):
+def _pack(path: str, window: int, end_id: int, remembered: int):
     size = 4 * window
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _token_ids(path)
+        ids_of = _token_ids(path, remembered)
         end = end_id.to_bytes(4, "little")
         # Every task numbers its own sequences.
         sequence = TaskContext.get().partitionId() << 40
@@ -175,7 +175,11 @@ def _pack(path: str, window: int, end_id: int):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, window: int = 1024, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    window: int = 1024,
+    end_id: int = 0,
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """Documents cut into pieces that fill sequences of at most ``window`` tokens.
 
@@ -188,10 +192,11 @@ def pack_documents(
     ``length``, ``ids`` (little-endian unsigned 32-bit integers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (its place there). Documents longer than a sequence are cut
     into full ones first; the ends, longest first, each go into the open sequence with the
-    least room that is enough.
+    least room that is enough. ``remembered_words`` trades memory of the Python workers (some
+    400 bytes a word, kept between tasks) for speed.
     """
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        _pack(tokenizer_path, window, end_id),
+        _pack(tokenizer_path, window, end_id, remembered_words),
         "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
         "sequence_id bigint, offset bigint",
     )

@@ -20,6 +20,8 @@ SAMPLE = 20_000
 # Words and stems in the lexicon at most; each is a voter of its own.
 LEXICON = 200
 
+# Documents whose words are counted together.
+COUNTED = 500
 # Letters of a stem, which stands for all longer words that begin with it.
 STEM = 4
 # Share of toxic documents that the given labels miss at most; they call five times fewer clean
@@ -42,8 +44,8 @@ def terms_of(text: str | None) -> set[str]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with each word, by label; summed for a batch before they are shuffled."""
-    for batch in batches:
+    """Documents with each word, by label; summed for some documents before they are shuffled."""
+    for batch in (b.slice(i, COUNTED) for b in batches for i in range(0, b.num_rows, COUNTED)):
         counts = (Counter(), Counter())
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
             counts[toxic].update(terms_of(text))
