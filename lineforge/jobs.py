@@ -23,13 +23,13 @@ from lineforge.plans import (
     words,
 )
 from lineforge.session import work_dir
-from lineforge.sources.files import read_table, text_write_single
+from lineforge.sources.files import csv_scan, csv_write, read_table, text_write_single
 
 # Fixed load time used by the entry points, so that their results are reproducible.
 LOAD_AS_OF = datetime(2027, 1, 1, tzinfo=timezone.utc)
 # Record type counted by the presence check, name looked up among students, top-k size.
 PRESENCE_RECORD_TYPE = billing.ADJUSTMENT_RECORD
-STUDENT_NAME = "Ram"
+STUDENT_NAME = "Ganbex"
 TOP_K = 100
 
 
@@ -204,6 +204,15 @@ def sales_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sales_by_payment(_sales(spark, tables_dir))
 
 
+def sales_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed Visa sales of a CSV feed with a header line, exported as headerless CSV and read
+    back from the export."""
+    out = work_dir(spark, "sales-export")
+    csv_write(_sales(spark, tables_dir), f"{out}/feed", header=True, keep_whitespace=True)
+    feed = csv_scan(spark, f"{out}/feed", keep_whitespace=True, multiline=True)
+    return sales.export_by_payment(feed, f"{out}/visa")
+
+
 def sales_conversion_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw sales values that fail typing, per column and value; the failing input rows are
     written to a quarantine folder."""
@@ -262,6 +271,11 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.read_word_count_lines(spark, out)
 
 
+def word_count_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts over all text lines, written as headerless CSV and read back from it."""
+    return words.export_word_count(_text(spark, tables_dir), work_dir(spark, "word-count-csv"))
+
+
 def text_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text lines copied to a new folder as text files; returns the copied rows."""
     lines = _text(spark, tables_dir)
@@ -339,4 +353,5 @@ def actor_extract_load(spark: SparkSession, tables_dir: str) -> DataFrame:
             "actor": read_table(spark, tables_dir, "actor"),
             "actor_info": read_table(spark, tables_dir, "actor_info"),
         },
+        {"below_id": 20},
     )

@@ -57,6 +57,10 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     return F.trim(text).try_cast(data_type)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def apply_schema_spec(df: DataFrame, spec: str | Iterable[tuple[str, str]]) -> DataFrame:
     """Name and type the first ``len(spec)`` columns of ``df`` by position."""
     schema = parse_schema_spec(spec)
@@ -66,7 +70,7 @@ def apply_schema_spec(df: DataFrame, spec: str | Iterable[tuple[str, str]]) -> D
         )
     return df.select(
         *[
-            typed_value(F.col(df.columns[i]).cast("string"), f.dataType).alias(f.name)
+            typed_value(df[_quoted(df.columns[i])].cast("string"), f.dataType).alias(f.name)
             for i, f in enumerate(schema.fields)
         ]
     )
@@ -76,5 +80,5 @@ def pad_to_columns(df: DataFrame, columns: Sequence[str], data_type: str = "stri
     """Select ``columns`` in order, adding any that ``df`` lacks as typed nulls."""
     present = set(df.columns)
     return df.select(
-        *[F.col(c) if c in present else F.lit(None).cast(data_type).alias(c) for c in columns]
+        *[F.col(_quoted(c)) if c in present else F.lit(None).cast(data_type).alias(c) for c in columns]
     )

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from lineforge.sources import jdbc
 
-# The extract run at the source: actors with low ids joined to their credits (an inner
-# join, so an actor with five credits gives five rows).
-LOW_ID_ACTORS_QUERY = (
-    "select a.actor_id, a.first_name, a.last_name from actor a, actor_info b "
-    "where a.actor_id = b.actor_id and a.actor_id < 20"
-)
+# The extract run at the source: one row per credit of every actor below an id. Names in
+# braces are the source tables.
+LOW_ID_ACTORS_QUERY = """
+SELECT actor_id, who.first_name, who.last_name
+FROM {actor} AS who INNER JOIN {actor_info} AS credit USING (actor_id)
+WHERE actor_id < :below_id
+"""
 
 
 def actor_info_join(actor: DataFrame, actor_info: DataFrame) -> DataFrame:
@@ -60,19 +61,20 @@ def _inside(file_uri: str, folder: str) -> bool:
 
 
 def catalog_extract_load(
-    spark: SparkSession, query: str, target_path: str, source_tables: dict[str, DataFrame]
+    spark: SparkSession,
+    query: str,
+    target_path: str,
+    source_tables: dict[str, DataFrame],
+    parameters: dict[str, object] | None = None,
 ) -> DataFrame:
     """Run ``query`` as one SQL statement over ``source_tables`` and replace the Parquet
     table at ``target_path`` with the result; returns the stored table.
 
-    The whole query runs in the source engine (here Spark SQL over the given tables, which
-    are registered as temporary views under their names in ``spark``), as it would in a
-    database. A target whose files the query reads is refused, since
+    The whole query runs in the source engine (here Spark SQL), as it would in a database. It
+    names the given tables in braces and ``parameters`` with a colon; no view is left behind. A target whose files the query reads is refused, since
     overwriting it would destroy the input before it is read.
     """
-    for name, df in source_tables.items():
-        df.createOrReplaceTempView(name)
-    extract = spark.sql(query)
+    extract = spark.sql(query, args=parameters, **source_tables)
     if any(_inside(f, target_path) for f in extract.inputFiles()):
         raise ValueError(f"target {target_path} is read by the extract query")
     extract.write.mode("overwrite").parquet(target_path)
@@ -86,12 +88,13 @@ def jdbc_extract_load(
     target_table: str,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Run ``query`` in the database and replace ``target_table`` with its result."""
+    """Run ``query`` in the database and replace ``target_table`` with its result; returns
+    the stored table."""
     if jdbc.query_reads_table(query, target_table):
         raise ValueError(f"target {target_table} is read by the extract query")
     extract = jdbc.jdbc_scan(spark, url, query, properties)
     jdbc.jdbc_overwrite(extract, url, target_table, properties)
-    return extract
+    return jdbc.jdbc_scan(spark, url, f"SELECT * FROM {target_table}", properties)
 
 
 # Reference SQL (DuckDB) over the tables as views. --------------------------------------
@@ -108,4 +111,8 @@ UNION ALL
 SELECT NULL, NULL, NULL, count(*) FROM actor_info b
 WHERE b.actor_id IS NULL OR b.actor_id NOT IN (SELECT actor_id FROM actor)
 """
-ACTOR_EXTRACT_LOAD_SQL = LOW_ID_ACTORS_QUERY
+ACTOR_EXTRACT_LOAD_SQL = """
+SELECT actor.actor_id, actor.first_name, actor.last_name
+FROM actor JOIN actor_info ON actor_info.actor_id = actor.actor_id
+WHERE actor.actor_id < 20
+"""

@@ -95,11 +95,15 @@ def detect_layouts(lines: DataFrame) -> DataFrame:
     buffer is fixed-width, so it runs as a hash aggregate that combines map-side: one row
     per file and task is shuffled and no line text is sorted. Repeated copies of a line do
     not matter (the minimum is the same), so no de-duplication is needed.
+
+    The extra grouping key never splits a file. It keeps a later join on ``file_path`` from
+    reusing this aggregate's partitioning: with an exchange of their own on both sides,
+    adaptive execution can split the partition of a file that holds very many lines.
     """
     first = (
         lines.where(~is_blank("line"))
         .select("file_path", "line_no", field_count("line").alias("width"))
-        .groupBy("file_path")
+        .groupBy("file_path", F.xxhash64("file_path").alias("spread"))
         .agg(
             F.min("line_no").alias("first_line_no"),
             F.min_by("width", "line_no").alias("first_width"),
@@ -160,8 +164,7 @@ def conform_records(
     if layouts is None:
         layouts = detect_layouts(lines)
     candidates = record_candidates(lines, ADJUSTMENT_RECORD)
-    # Both sides reach the join through their own exchange (the records' de-duplication,
-    # the layouts' aggregate). Adaptive execution therefore sees the layout table's real
+    # Both sides reach the join through an exchange of their own. Adaptive execution therefore sees the layout table's real
     # size before the join runs: under the broadcast threshold it becomes a broadcast hash
     # join and the records are never shuffled by file; above it the join stays a shuffle
     # join whose skewed partitions (one hot file) are split.
@@ -270,21 +273,22 @@ def stray_widths(lines: DataFrame) -> DataFrame:
         lines.where(~is_blank("line"))
         .select("file_path", "line_no", field_count("line").alias("width"))
         .distinct()
+        .groupBy("file_path", "width")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line_no"))
     )
-    # The first width comes from the same de-duplicated widths, so the lines are read once
-    # (both branches share one exchange).
-    firsts = widths.groupBy("file_path").agg(F.min_by("width", "line_no").alias("first_width"))
-    layouts = firsts.withColumn(
-        "layout",
-        F.when(F.col("first_width") == WIDE_WIDTH, F.lit(WIDE)).otherwise(F.lit(NARROW)),
+    files = widths.groupBy("file_path").agg(
+        F.min_by("width", "first_line_no").alias("first_width"),
+        F.sum("n").alias("n_lines"),
+        F.min_by("n", "first_line_no").alias("n_first_width"),
     )
-    return (
-        widths.join(layouts, "file_path")
-        .groupBy("file_path", "layout", "first_width")
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_if(F.col("width") != F.col("first_width")).alias("n_other_width"),
-        )
+    return files.select(
+        "file_path",
+        F.when(F.col("first_width") == WIDE_WIDTH, F.lit(WIDE))
+        .otherwise(F.lit(NARROW))
+        .alias("layout"),
+        "first_width",
+        "n_lines",
+        (F.col("n_lines") - F.col("n_first_width")).alias("n_other_width"),
     )
 
 

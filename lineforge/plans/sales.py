@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineforge.functions.casts import date_from_iso_prefix, date_from_mdy, int_truncated
+from lineforge.sources.files import csv_scan, csv_write
 
 # Typed output columns, in order; 'US Zip' keeps the name of the CSV header.
 SALES_COLUMNS = [
@@ -60,6 +61,18 @@ def sales_by_payment(raw: DataFrame, payment: str = DEFAULT_PAYMENT) -> DataFram
     return type_sales(raw).where(F.col("Payment_Type") == F.lit(payment))
 
 
+def export_by_payment(raw: DataFrame, path: str, payment: str = DEFAULT_PAYMENT) -> DataFrame:
+    """Write the typed sales of one payment type as headerless CSV; fails if ``path`` exists.
+
+    Returns the export as its readers see it.
+    """
+    rows = sales_by_payment(raw, payment)
+    csv_write(rows, path, keep_whitespace=True)
+    return csv_scan(
+        rows.sparkSession, path, header=False, schema=rows.schema, keep_whitespace=True, multiline=True
+    )
+
+
 def conversion_failures(raw: DataFrame) -> DataFrame:
     """Raw values present (not empty or all spaces) whose typed value is null, counted per
     output column and exact raw value."""

@@ -46,4 +46,4 @@ SELECT CASE WHEN regexp_full_match(trim(id), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]*
             THEN TRY_CAST(trim(percentage) AS DOUBLE) END AS percentage
 FROM student_rows
 """
-STUDENT_NAME_LOOKUP_SQL = f"SELECT * FROM ({STUDENTS_TYPED_SQL}) WHERE name = 'Ram'"
+STUDENT_NAME_LOOKUP_SQL = f"SELECT * FROM ({STUDENTS_TYPED_SQL}) WHERE name = 'Ganbex'"

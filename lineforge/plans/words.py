@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lineforge.functions.tokens import split_tokens
 from lineforge.operators.sketches import heavy_hitters
+from lineforge.sources.files import csv_scan, csv_write
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -64,6 +65,20 @@ def read_word_count_lines(spark, path: str) -> DataFrame:
     )
 
 
+def export_word_count(lines: DataFrame, path: str) -> DataFrame:
+    """Write token counts as headerless CSV, replacing an earlier export at ``path``.
+
+    Returns the export as its readers see it; every token survives, the empty one included.
+    """
+    counts = word_count(lines)
+    csv_write(counts, path, mode="overwrite", keep_whitespace=True)
+    rows = csv_scan(
+        lines.sparkSession, path, header=False, schema="Name string, Id bigint",
+        keep_whitespace=True, multiline=True,
+    )
+    return rows.select(F.coalesce("Name", F.lit("")).alias("Name"), "Id")
+
+
 def copy_text(lines: DataFrame, path: str) -> None:
     """Write text lines as text files, one line per row, a folder per document, in line
     order within each file; fails if ``path`` exists."""

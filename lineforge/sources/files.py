@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lineforge.functions.names import decoded_path
+
 CSV_QUOTE_OPTIONS = {"quote": '"', "escape": '"'}
 
 
@@ -61,14 +63,16 @@ def csv_write(
     writer.csv(path)
 
 
-def csv_append(df: DataFrame, path: str) -> None:
+def csv_append(df: DataFrame, path: str, *, keep_whitespace: bool = False) -> None:
     """Add headerless CSV part files to a shared folder (no de-duplication)."""
-    csv_write(df, path, mode="append")
+    csv_write(df, path, mode="append", keep_whitespace=keep_whitespace)
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, ``value`` without its line break, plus the source file path."""
-    return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_path"))
+    return spark.read.text(path).select(
+        "value", decoded_path("_metadata.file_path").alias("file_path")
+    )
 
 
 def text_write(df: DataFrame, path: str, column: str | Column = "value") -> None:
@@ -99,10 +103,8 @@ def file_inventory(spark: SparkSession, folder: str, recursive: bool = True) ->
         .option("recursiveFileLookup", recursive)
         .load(folder)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B")).alias(
-                "file_name"
-            ),
+            decoded_path("_metadata.file_path").alias("file_path"),
+            decoded_path("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_size").alias("size_bytes"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
         )

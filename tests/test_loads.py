@@ -47,8 +47,8 @@ def test_export_refuses_existing_target(spark, tables, scratch):
 def test_word_count_is_one_text_file_of_pairs(spark, scratch):
     # Made-up sentences for the test.
     lines = spark.createDataFrame(
-        [("d", 1, "Hello there"), ("d", 2, "Hello how are you"), ("d", 3, "are you alright"),
-         ("d", 4, "are you okay"), ("e", 1, "a,b (c) a,b")],
+        [("d", 1, "Boats leave at nine"), ("d", 2, "nine small boats"), ("e", 1, "at nine"),
+         ("e", 2, "x,y (z) x,y")],
         "doc_name string, line_no bigint, value string",
     )
     counts = words.word_count(lines)
@@ -56,7 +56,7 @@ def test_word_count_is_one_text_file_of_pairs(spark, scratch):
     parts = [f for f in os.listdir(f"{scratch}/wc") if f.startswith("part-")]
     assert len(parts) == 1
     written = open(f"{scratch}/wc/{parts[0]}", encoding="utf-8").read().splitlines()
-    assert "(are,3)" in written and "(Hello,2)" in written and "(a,b,2)" in written
+    assert "(nine,3)" in written and "(at,2)" in written and "(x,y,2)" in written
     back = {r.Name: r.Id for r in words.read_word_count_lines(spark, f"{scratch}/wc").collect()}
     assert back == {r.Name: r.Id for r in counts.collect()}
 
@@ -193,14 +193,16 @@ def test_extract_load_replaces_target_and_refuses_reading_it(spark, tables, scra
     # A made-up row already in the target must disappear on replace.
     spark.createDataFrame([(999, "OLD", "ROW")], "actor_id bigint, first_name string, last_name string") \
         .write.parquet(target)
-    first = _rows(actors.catalog_extract_load(spark, actors.LOW_ID_ACTORS_QUERY, target, sources))
+    query, limit = actors.LOW_ID_ACTORS_QUERY, {"below_id": 20}
+    first = _rows(actors.catalog_extract_load(spark, query, target, sources, limit))
+    assert not spark.catalog.tableExists("actor")
     assert (999, "OLD", "ROW") not in first
     assert all(r[0] < 20 for r in first)
-    again = _rows(actors.catalog_extract_load(spark, actors.LOW_ID_ACTORS_QUERY, target, sources))
+    again = _rows(actors.catalog_extract_load(spark, query, target, sources, limit))
     assert again == first
     sources["actor_target"] = spark.read.parquet(target)
     with _pytest.raises(ValueError):
-        actors.catalog_extract_load(spark, "select * from actor_target", target, sources)
+        actors.catalog_extract_load(spark, "SELECT * FROM {actor_target}", target, sources)
 
 
 def test_quarantine_holds_rows_failing_typing(spark, tables, scratch):

@@ -29,23 +29,28 @@ def test_adjustment_prefix_filter_is_pushed_and_layouts_broadcast(spark, tables)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_large_layout_table_falls_back_to_a_shuffle_join(spark, tables):
-    lines = read_table(spark, f"{tables}/sf0.01", "bill_lines")
-    saved = {
-        k: spark.conf.get(k)
-        for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+def test_large_layout_table_joins_with_split_of_a_hot_file(spark, tables):
+    lines = read_table(spark, f"{tables}/sf0.1", "bill_lines")
+    expected = billing.billing_adjustments(lines).count()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         adjustments = billing.billing_adjustments(lines)
-        n = adjustments.count()
+        rows = len(adjustments.collect())
         plan = _plan(adjustments)
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-    assert n == billing.billing_adjustments(lines).count()
+    assert "skew=true" in plan
+    assert rows == expected
 
 
 def test_scans_read_only_needed_columns(spark, tables):

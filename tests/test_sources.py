@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from lineforge.functions.names import register_sql_functions
+from lineforge.functions.fields import path_basename
+from lineforge.functions.names import account_code, register_sql_functions
 from lineforge.plans import billing, sales
 from lineforge.sources.files import csv_scan, csv_write, file_inventory, read_table, text_scan
 from lineforge.sources.lines import read_numbered_lines
@@ -93,6 +94,8 @@ def test_file_inventory_and_text_scan(spark, scratch):
 
 def test_file_name_sql_function(spark):
     register_sql_functions(spark)
+    folder = spark.sql("SELECT get_only_file_name('/landing/billing/in/') AS n").first().n
+    assert folder == "in"
     got = spark.sql("SELECT get_only_file_name('/landing/billing/in/x/INV1.dat') AS n").first().n
     assert got == "INV1.dat"
     df = spark.createDataFrame([("/a/b/c.dat",)], "p string")
@@ -119,3 +122,15 @@ def test_load_billing_folder_end_to_end(spark, scratch):
     assert len(back) == 1 and back[0].AdjustementSubCategory == "PROMO"
     rejects = spark.read.parquet(f"{out}/r").collect()
     assert [(r.line_no, r.missing_field) for r in rejects] == [(3, "AdjustementSubCategory")]
+
+
+def test_folder_reads_keep_the_names_files_have(spark, scratch):
+    names = ["INV 00000006_FFF_01.dat", "INV000+00007_GGG_01.dat", "INV00%20008x_HHH_01.dat"]
+    for name in names:
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as file:
+            file.write("one\n")
+    read = read_numbered_lines(spark, scratch).select(account_code(path_basename("file_path")))
+    assert sorted(r[0] for r in read.collect()) == sorted(n[13:16] for n in names)
+    for table in (text_scan(spark, scratch), file_inventory(spark, scratch)):
+        found = {r[0].rsplit("/", 1)[1] for r in table.select("file_path").collect()}
+        assert found == set(names)
