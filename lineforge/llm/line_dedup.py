@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineforge.llm.batches import portions
 from lineforge.llm.bucket_links import linked_groups
 from lineforge.operators.joins import join_measured, materialize, materialize_measured
 
@@ -58,7 +59,7 @@ def _hash(words: list[bytes]) -> int:
 
 def _signed_lines(min_words: int):
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             docs, numbers, found = [], [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 for number, words in enumerate(line_words(text)):
@@ -81,7 +82,7 @@ def _signed_lines(min_words: int):
 
 def _line_texts(min_words: int):
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = [w for t in batch["text"].to_pylist() for w in line_words(t) if len(w) >= min_words]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(map(_hash, found), pa.int64()), pa.array(map(b" ".join, found), pa.binary())],
@@ -117,7 +118,7 @@ def edit_distance_within(a: list, b: list, limit: int) -> bool:
 
 def _similar(similarity: float):
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             keep = []
             for a, b in zip(batch["words_a"].to_pylist(), batch["words_b"].to_pylist(), strict=True):
                 a, b = a.split(), b.split()

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineforge.llm.batches import portions
 from lineforge.llm.bucket_links import linked_groups
 from lineforge.operators.joins import join_measured, materialize, materialize_measured
 
@@ -65,7 +66,7 @@ def _sign(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mix = np.random.default_rng(7).integers(1, 1 << 63, (BANDS, ROWS + 1), np.int64)
         mix = mix.astype(np.uint64) | np.uint64(1)
-        for batch in batches:
+        for batch in portions(batches):
             size, high, low, bands = [], [], [], []
             for text in batch["text"].to_pylist():
                 shingles = shingle_hashes(text, words)
@@ -95,7 +96,7 @@ def _sign(words: int):
 
 def _sets(words: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = [shingle_hashes(t, words).view(np.int64) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"]

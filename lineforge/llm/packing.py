@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lineforge.llm.batches import portions
+
 # Ends of documents that a task places at a time; bounds its memory.
 PLACED_TOGETHER = 16_384
 # Words, and parts of words, whose ids a task remembers at most.
@@ -153,7 +155,7 @@ def _pack(path: str, window: int, end_id: int, remembered: int):
             ends.clear()
             return rows(done)
 
-        for batch in batches:
+        for batch in portions(batches):
             full = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = ids_of(text or "") + end

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineforge.llm.batches import portions
+
 # Words whose ids a task remembers at most.
 REMEMBERED_WORDS = 600_000
 # Texts encoded at a time; their words are held in memory together.
@@ -143,9 +145,8 @@ def _codec(path: str) -> PieceCodec:
 def _round_trip(path: str):
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(path)
-        for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            ids = [x for i in range(0, len(texts), TEXTS) for x in codec.encode(texts[i : i + TEXTS])]
+        for batch in portions(batches, TEXTS):
+            ids = codec.encode([t or "" for t in batch["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineforge.llm.batches import portions
 from lineforge.operators.joins import join_measured, materialize, materialize_measured
 
 # Labelled documents that the model is fitted on at most.
@@ -20,8 +21,6 @@ SAMPLE = 20_000
 # Words and stems in the lexicon at most; each is a voter of its own.
 LEXICON = 200
 
-# Documents whose words are counted together.
-COUNTED = 500
 # Letters of a stem, which stands for all longer words that begin with it.
 STEM = 4
 # Share of toxic documents that the given labels miss at most; they call five times fewer clean
@@ -45,7 +44,7 @@ def terms_of(text: str | None) -> set[str]:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents with each word, by label; summed for some documents before they are shuffled."""
-    for batch in (b.slice(i, COUNTED) for b in batches for i in range(0, b.num_rows, COUNTED)):
+    for batch in portions(batches):
         counts = (Counter(), Counter())
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
             counts[toxic].update(terms_of(text))
@@ -170,7 +169,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     voters = Voters(lexicon_of([row["word"] for row in found]))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             hits = [voters.hits(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["toxic"], pa.array(hits, pa.list_(pa.int32()))], ["toxic", "hits"]
@@ -190,7 +189,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for every row, from the whole text; null texts count as empty."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             scores = pa.array(map(model.score, batch["text"].to_pylist()), pa.float64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], scores], ["doc_id", "score"])
 
