@@ -17,9 +17,10 @@ from lineforge.llm.batches import portions
 from lineforge.llm.bucket_links import linked_groups
 from lineforge.operators.joins import join_measured, materialize, materialize_measured
 
-# SimHashes of similar lines differ in at most this many of their 64 bits ...
+# Lines are compared if their SimHashes differ in at most this many of 64 bits. One replaced
+# word stays within that for most lines of over 50 words, but for under half of shorter ones.
 MAX_BITS = 3
-# ... so two of five blocks are equal; each pair of blocks is a key of 25 or 26 bits.
+# Two of five blocks are then equal; each pair of blocks is a key of 25 or 26 bits.
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 
 _SPACED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
