@@ -277,10 +277,8 @@ def word_count_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text lines copied to a new folder as text files; returns the copied rows."""
-    lines = _text(spark, tables_dir)
-    words.copy_text(lines, work_dir(spark, "text-copy"))
-    return lines.select("doc_name", "line_no", "value")
+    """Text lines copied to a new folder as text files, read back from the copy."""
+    return words.copy_text(_text(spark, tables_dir), work_dir(spark, "text-copy"))
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

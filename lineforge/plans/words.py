@@ -8,12 +8,14 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineforge.functions.tokens import split_tokens
+from lineforge.operators.joins import materialize
 from lineforge.operators.sketches import heavy_hitters
 from lineforge.sources.files import csv_scan, csv_write
+from lineforge.sources.lines import read_numbered_lines
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -79,17 +81,59 @@ def export_word_count(lines: DataFrame, path: str) -> DataFrame:
     return rows.select(F.coalesce("Name", F.lit("")).alias("Name"), "Id")
 
 
-def copy_text(lines: DataFrame, path: str) -> None:
-    """Write text lines as text files, one line per row, a folder per document, in line
-    order within each file; fails if ``path`` exists."""
-    (
+def _fingerprint(lines: DataFrame) -> tuple:
+    """Number of rows and the sum of their hashes; equal for the same rows in any order."""
+    row = F.xxhash64("doc_name", "line_no", "value", F.col("value").isNull())
+    return tuple(lines.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first())
+
+
+def copy_text(lines: DataFrame, path: str) -> DataFrame:
+    """Copy text lines to ``{path}/text``, plain text files with one line per row.
+
+    Documents follow each other in order, so the number of files depends on the amount of
+    text, not on the number of documents. ``{path}/lines`` holds the document and number of
+    every line by its place in the text files. Fails if ``path`` holds a copy already, and if the copy
+    read back differs from ``lines``. Returns the copy as its readers see it.
+    """
+    placed = materialize(
         lines.select("doc_name", "line_no", "value")
+        .repartitionByRange("doc_name", "line_no")
         .sortWithinPartitions("doc_name", "line_no")
-        .drop("line_no")
+        .withColumn("part", F.spark_partition_id())
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+    placed.select(
+        "place", "doc_name", "line_no", F.col("value").isNull().alias("missing")
+    ).write.mode("errorifexists").parquet(f"{path}/lines")
+    parts = placed.agg(F.coalesce(F.max("part") + 1, F.lit(1))).first()[0]
+    # Text file n holds the lines of part n, also if executors come and go between the writes.
+    (
+        placed.repartitionById(parts, F.col("part"))
+        .sortWithinPartitions("place")
+        .select("value")
         .write.mode("errorifexists")
         .option("lineSep", "\n")
-        .partitionBy("doc_name")
-        .text(path)
+        .text(f"{path}/text")
+    )
+    copied = read_copied_text(lines.sparkSession, path)
+    if _fingerprint(copied) != _fingerprint(lines):
+        raise ValueError(f"the text copied to {path} differs from its source")
+    return copied
+
+
+def read_copied_text(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_name, line_no, value`` of a copy that :func:`copy_text` wrote."""
+    part = F.regexp_extract("file_path", r"part-(\d+)[^/]*$", 1).cast("bigint")
+    text = read_numbered_lines(spark, f"{path}/text", line_sep="\n").select(
+        # The places of a part start at its number times 2^33.
+        (F.shiftleft(part, 33) + F.col("line_no") - 1).alias("place"),
+        F.col("line").alias("text"),
+    )
+    places = spark.read.schema(
+        "place bigint, doc_name string, line_no bigint, missing boolean"
+    ).parquet(f"{path}/lines")
+    return places.join(text, "place").select(
+        "doc_name", "line_no", F.when(~F.col("missing"), F.col("text")).alias("value")
     )
 
 
