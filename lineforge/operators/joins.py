@@ -33,7 +33,7 @@ def materialize_measured(df: DataFrame) -> tuple[DataFrame, int, int]:
     the loss of executors, and later actions read it instead of recomputing its plan.
     """
     spark = df.sparkSession
-    path = work_dir(spark, "table")
+    path = work_dir(spark, "tmp/table")
     stats = Observation("materialized")
     observed = df.observe(
         stats, F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")

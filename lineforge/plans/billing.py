@@ -38,6 +38,7 @@ from lineforge.functions.fields import (
     split_fields,
     starts_record,
 )
+from lineforge.operators.joins import join_measured, materialize
 
 # Field names of a wide record, fields 0-35 (spellings as the billing feed defines them).
 WIDE_FIELDS = [
@@ -100,9 +101,17 @@ def detect_layouts(lines: DataFrame) -> DataFrame:
     reusing this aggregate's partitioning: with an exchange of their own on both sides,
     adaptive execution can split the partition of a file that holds very many lines.
     """
+    return layouts_of(
+        lines.where(~is_blank("line")).select(
+            "file_path", "line_no", field_count("line").alias("width")
+        )
+    )
+
+
+def layouts_of(widths: DataFrame) -> DataFrame:
+    """:func:`detect_layouts` for ``file_path, line_no, width`` of the non-blank lines."""
     first = (
-        lines.where(~is_blank("line"))
-        .select("file_path", "line_no", field_count("line").alias("width"))
+        widths.where(F.col("width").isNotNull())
         .groupBy("file_path", F.xxhash64("file_path").alias("spread"))
         .agg(
             F.min("line_no").alias("first_line_no"),
@@ -120,6 +129,38 @@ def detect_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_files(lines: DataFrame, files: DataFrame, files_bytes: int) -> DataFrame:
+    """What conforming needs of the lines of some ``files`` (``file_path``, materialized).
+
+    Stored as ``file_path, line_no, width, line``: the field count of every non-blank line, and
+    the text of adjustment records alone. Paths name the arrival day, so the scan is narrowed to
+    the first and last path below each of the landing folders, which lets Parquet skip the row
+    groups of other days.
+    """
+    # What precedes the first digit of a path is its landing folder.
+    folder = F.pmod(F.xxhash64(F.regexp_extract("file_path", r"^[^0-9]*", 0)), F.lit(8))
+    ends = files.groupBy(folder.alias("folder")).agg(
+        F.min("file_path").alias("low"), F.max("file_path").alias("high")
+    )
+    near = F.lit(False)
+    for row in ends.where("low is not null").collect():
+        near = near | F.col("file_path").between(row["low"], row["high"])
+    found = join_measured(
+        lines.where(near), files.select("file_path"), files_bytes, "file_path", "left_semi"
+    )
+    is_record = starts_record("line", ADJUSTMENT_RECORD) & (
+        first_field("line") == F.lit(ADJUSTMENT_RECORD)
+    )
+    return materialize(
+        found.select(
+            "file_path",
+            "line_no",
+            F.when(~is_blank("line"), field_count("line")).alias("width"),
+            F.when(is_record, F.col("line")).alias("line"),
+        )
+    )
+
+
 def record_candidates(lines: DataFrame, record_type: str = ADJUSTMENT_RECORD) -> DataFrame:
     """Distinct lines whose field 0 is exactly ``record_type``, split into ``fields``."""
     # The exact test parses field 0 only; the full split runs once, after de-duplication.
@@ -317,6 +358,7 @@ def load_report(files: DataFrame, lines: DataFrame) -> DataFrame:
             is_adj.alias("is_adj"),
             F.when(is_adj, field(fields, 1).isNull()).alias("no_category"),
             F.when(is_adj, field(fields, 2).isNull()).alias("no_sub_category"),
+            F.when(~is_blank("line"), field_count("line")).alias("width"),
         )
         .distinct()
         .groupBy("file_path")
@@ -325,13 +367,19 @@ def load_report(files: DataFrame, lines: DataFrame) -> DataFrame:
             F.count_if("is_adj").alias("n_adjustments"),
             F.count_if("no_category").alias("n_no_category"),
             F.count_if(~F.col("no_category") & F.col("no_sub_category")).alias("n_only_no_sub"),
+            F.min_by("width", F.when(F.col("width").isNotNull(), F.col("line_no"))).alias("first_width"),
+        )
+        .withColumn(
+            "layout",
+            F.when(F.col("first_width") == WIDE_WIDTH, F.lit(WIDE)).when(
+                F.col("first_width").isNotNull(), F.lit(NARROW)
+            ),
         )
     )
-    layouts = detect_layouts(lines).select("file_path", "layout")
     data_files = files.where(
         ~F.col("file_name").startswith("_") & ~F.col("file_name").startswith(".")
     ).select("file_path", "file_name", "size_bytes")
-    report = data_files.join(flags, "file_path", "left").join(layouts, "file_path", "left")
+    report = data_files.join(flags, "file_path", "left")
     n_adj = F.coalesce(F.col("n_adjustments"), F.lit(0)).cast("bigint")
     n_rej = (
         F.coalesce(F.col("n_no_category"), F.lit(0))

@@ -6,9 +6,8 @@ micro-batch takes its files' lines from the line table and conforms them exactly
 batch load, with the batch's processing time as load time; adjustments and rejects go to
 commit-logged folders under the state folder. Files without lines add nothing.
 
-Each batch reads the line table once, keeping only its own files' lines (a broadcast
-semi-join against the batch's measured file list). A line table partitioned by arrival
-day, or lines read from the landed files themselves, lets that scan prune to the batch.
+Each batch reads the line table once, between the first and last path of its own files, and
+stores of their lines only what conforming needs.
 """
 
 from __future__ import annotations
@@ -17,12 +16,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineforge.operators.joins import join_measured, materialize, materialize_measured
+from lineforge.operators.joins import materialize, materialize_measured
 from lineforge.plans.billing import (
     ADJUSTMENT_COLUMNS,
     ADJUSTMENT_DDL,
     accepted,
     conform_records,
+    layouts_of,
+    lines_of_files,
     rejects_of,
 )
 from lineforge.plans.billing_load import REJECT_DDL
@@ -39,12 +40,8 @@ def _ingest_batch(lines: DataFrame, state_dir: str):
         spark = batch.sparkSession
         load_time = datetime.now(timezone.utc)
         arrived, _, arrived_bytes = materialize_measured(batch.select("file_path").distinct())
-        # One scan of the line table per batch: the batch's lines are written once and
-        # both the layout table and the records are computed from that small table.
-        batch_lines = materialize(
-            join_measured(lines, arrived, arrived_bytes, "file_path", "left_semi")
-        )
-        records = materialize(conform_records(batch_lines, load_time))
+        batch_lines = lines_of_files(lines, arrived, arrived_bytes)
+        records = materialize(conform_records(batch_lines, load_time, layouts_of(batch_lines)))
         attempt = committed.new_attempt()
         committed.write_attempt(
             accepted(records).select(*ADJUSTMENT_COLUMNS), f"{state_dir}/adjustments",

@@ -64,13 +64,39 @@ def test_word_count_is_one_text_file_of_pairs(spark, scratch):
 def test_text_copy_keeps_lines_and_refuses_existing_target(spark, tables, scratch):
     lines = read_table(spark, f"{tables}/odd", "text_lines")
     words.copy_text(lines, f"{scratch}/copy")
-    back = spark.read.option("lineSep", "\n").text(f"{scratch}/copy")
-    got = sorted((r.doc_name, r.value) for r in back.collect())
-    assert got == sorted((r.doc_name, r.value) for r in lines.collect())
+    text = spark.read.option("lineSep", "\n").text(f"{scratch}/copy/text")
+    assert sorted(r.value for r in text.collect()) == sorted(r.value for r in lines.collect())
     with pytest.raises(Exception):
         words.copy_text(lines, f"{scratch}/copy")
 
 
+def test_text_copy_restores_documents_over_several_files(spark, scratch):
+    # Made-up lines: empty and missing ones, outer white space, a carriage return, a repeated row.
+    rows = [(f"doc {d}", n, f" {d}\t{n} ") for d in range(60) for n in range(1, 9)]
+    rows += [("doc 3", 1, " 3\t1 "), ("x", 1, ""), ("x", 2, None), ("x", 3, "a\rb"), ("x", 9, "ü")]
+    lines = spark.createDataFrame(rows, "doc_name string, line_no bigint, value string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        copied = words.copy_text(lines.repartition(5), f"{scratch}/copy")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [f for f in os.listdir(f"{scratch}/copy/text") if f.startswith("part-")]
+    assert 1 < len(files) <= 8
+    assert sorted(map(tuple, copied.collect()), key=repr) == sorted(rows, key=repr)
+    empty = words.copy_text(lines.limit(0), f"{scratch}/empty")
+    assert empty.count() == 0
+
+
+def test_stored_lines_hold_text_of_adjustments_only(spark, tables):
+    lines = read_table(spark, f"{tables}/sf0.001", "bill_lines")
+    files = lines.select("file_path").distinct().orderBy("file_path").limit(4)
+    slim = billing.lines_of_files(lines, files, 1000)
+    assert slim.count() == lines.join(files, "file_path").count()
+    assert slim.where("line is not null and not startswith(line, 'ADJUSTMENTS')").isEmpty()
+    got = {tuple(r) for r in billing.layouts_of(slim).collect()}
+    assert got == {tuple(r) for r in billing.detect_layouts(lines.join(files, "file_path")).collect()}
+
+
 def test_incremental_runs_equal_one_load_and_survive_a_stop(spark, tables, scratch):
     folder = f"{tables}/sf0.001"
     files = read_table(spark, folder, "bill_files")
