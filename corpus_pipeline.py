@@ -68,7 +68,7 @@ def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sequences of 1,024 tokens with the tokenizer in the folder ``TOKENIZER_DIR`` names."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # The workers go on to other stages, so they remember fewer words than for packing alone.
-    return pack_documents(docs, path, window=1024, remembered_words=40_000)
+    return pack_documents(docs, path, window=1024, remembered_words=20_000)
 
 
 STAGES = [

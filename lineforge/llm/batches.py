@@ -11,7 +11,13 @@ ROWS = 250
 
 
 def portions(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``."""
+    """The same rows in batches of at most ``rows``.
+
+    Python workers outlive their tasks, so memory that Arrow holds in reserve is given back at
+    the end.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    batch = None
+    pa.default_memory_pool().release_unused()
