@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from itertools import combinations
@@ -24,14 +25,39 @@ MAX_BITS = 3
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 
 _SPACED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana, Chinese.
+_UNSPACED = re.compile(
+    "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+    "\U00020000-\U0003ffff])"
+)
 
 
 def line_words(text: str | None) -> list[list[bytes]]:
-    """The words of every line, in lower case and without ASCII punctuation."""
-    plain = (text or "").lower().encode("utf-8", "surrogatepass").translate(_SPACED)
+    """The words of every line, in lower case and without ASCII punctuation.
+
+    In scripts without spaces between words every letter counts as a word.
+    """
+    plain = (text or "").lower()
+    if not plain.isascii():
+        plain = _UNSPACED.sub(r" \1 ", plain)
+    plain = plain.encode("utf-8", "surrogatepass").translate(_SPACED)
     return [line.split() for line in plain.split(b"\n")]
 
 
+def _compared_lines(text: str | None, min_words: int) -> Iterator[tuple[int, list[bytes], bytes]]:
+    """Number, words and compared form of every line that is not blank.
+
+    Lines of fewer than ``min_words`` words are compared as they are written, without the
+    space around them, and given without words: in ``a += b`` and ``a -= b`` the rest counts.
+    """
+    lines = (text or "").split("\n")
+    for number, (line, words) in enumerate(zip(lines, line_words(text), strict=True)):
+        if len(words) >= min_words:
+            yield number, words, b" ".join(words)
+        elif line := line.strip():
+            yield number, [], line.encode("utf-8", "surrogatepass")
+
+
 def simhashes(lines: list[list[bytes]]) -> np.ndarray:
     """64-bit SimHash of each line: every bit is set as in most of the hashes of its words."""
     if not lines:
@@ -54,26 +80,27 @@ def simhashes(lines: list[list[bytes]]) -> np.ndarray:
     return result.view(np.int64)
 
 
-def _hash(words: list[bytes]) -> int:
-    return xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
+def _hash(line: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(line) - (1 << 63)
 
 
 def _signed_lines(min_words: int):
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            docs, numbers, found = [], [], []
+            docs, numbers, found, hashes = [], [], [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                for number, words in enumerate(line_words(text)):
-                    if len(words) >= min_words:
-                        docs.append(doc)
-                        numbers.append(number)
-                        found.append(words)
+                for number, words, line in _compared_lines(text, min_words):
+                    docs.append(doc)
+                    numbers.append(number)
+                    found.append(words)
+                    hashes.append(_hash(line))
+            signed = iter(simhashes([words for words in found if words]).tolist())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(docs, pa.int64()),
                     pa.array(numbers, pa.int32()),
-                    pa.array(map(_hash, found), pa.int64()),
-                    pa.array(simhashes(found), pa.int64()),
+                    pa.array(hashes, pa.int64()),
+                    pa.array([next(signed) if words else None for words in found], pa.int64()),
                 ],
                 ["doc_id", "line_no", "line", "simhash"],
             )
@@ -84,9 +111,10 @@ def _signed_lines(min_words: int):
 def _line_texts(min_words: int):
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            found = [w for t in batch["text"].to_pylist() for w in line_words(t) if len(w) >= min_words]
+            texts = batch["text"].to_pylist()
+            found = [line for t in texts for _, words, line in _compared_lines(t, min_words) if words]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_hash, found), pa.int64()), pa.array(map(b" ".join, found), pa.binary())],
+                [pa.array(map(_hash, found), pa.int64()), pa.array(found, pa.binary())],
                 ["line", "words"],
             )
 
@@ -143,8 +171,9 @@ def _keys(simhash: Column) -> Column:
 def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
     """``(doc_id, line_no)`` of every line that repeats an earlier one, lines counted from 0.
 
-    Lines are compared by their words (see ``line_words``); those of fewer than ``min_words``
-    words repeat by nature and are left alone. Lines belong together if they are equal, or if
+    Lines are compared by their words (see ``line_words``), those of fewer than ``min_words``
+    words as they are written; blank lines are left alone. Lines belong together if they are
+    equal, or, from ``min_words`` words on, if
     their SimHashes are close and at least ``similarity`` of their words stay when one is
     edited into the other, also by way of further lines. The occurrence with the smallest
     ``doc_id`` and line number is the one that is not returned. Rows without ``doc_id`` are
@@ -162,7 +191,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9)
             F.first("simhash").alias("simhash"), F.min(place).alias("first"), F.count("*").alias("n")
         )
     )
-    entries = distinct.select(F.explode(_keys(F.col("simhash"))).alias("bucket"), F.col("line").alias("item"))
+    entries = distinct.where("simhash is not null")
+    entries = entries.select(F.explode(_keys(F.col("simhash"))).alias("bucket"), F.col("line").alias("item"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         hashes = distinct.select("line", "simhash", F.col("first.doc_id").alias("doc_id"))

@@ -90,8 +90,8 @@ def test_lines_keep_their_first_occurrence(spark):
     edited = list(long)
     edited[50] = "other"
     rows = [
-        (1, "Keep me short\n" + " ".join(long) + "\n\nSome line that is on its own here", "a", "b", 1),
-        (2, "Keep me short\n" + " ".join(edited).upper() + "!\nA second line that only this one has", "a", "b", 2),
+        (1, "Once is enough\n" + " ".join(long) + "\n\nSome line that is on its own here", "a", "b", 1),
+        (2, "Once is enough\n" + " ".join(edited).upper() + "!\nA second line that only this one has", "a", "b", 2),
         (3, " ".join(long), "a", "b", 3),
         (4, None, "a", "b", 4),
         (None, " ".join(long), "a", "b", 5),
@@ -100,10 +100,20 @@ def test_lines_keep_their_first_occurrence(spark):
     left = {r.item: r.text for r in table.collect()}
     assert table.columns == ["doc_id", "text", "node", "component", "item"]
     assert left[1] == rows[0][1] and left[3] == "" and left[4] is None and left[5] == rows[4][1]
-    assert left[2] == "Keep me short\nA second line that only this one has"
+    assert left[2] == "A second line that only this one has"
     assert drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_short_lines_and_scripts_without_spaces(spark):
+    chinese = "今天天气很好,我们一起去公园散步。"
+    rows = [
+        (1, f"Yes\n---\n\na += b\n{chinese}", "a", "b", 1),
+        (2, f" Yes \n---\n\na -= b\nyes\n{chinese.replace(',', ' ')}", "a", "b", 2),
+    ]
+    left = {r.item: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert left == {1: rows[0][1], 2: "\na -= b\nyes"}
+
+
 def test_edit_distance_matches_the_plain_recurrence():
     pick = random.Random(3)
     for _ in range(400):
