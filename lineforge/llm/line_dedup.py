@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator
-from itertools import combinations
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,11 +18,11 @@ from lineforge.llm.batches import portions
 from lineforge.llm.bucket_links import linked_groups
 from lineforge.operators.joins import join_measured, materialize, materialize_measured
 
-# Lines are compared if their SimHashes differ in at most this many of 64 bits. One replaced
-# word stays within that for most lines of over 50 words, but for under half of shorter ones.
-MAX_BITS = 3
-# Two of five blocks are then equal; each pair of blocks is a key of 25 or 26 bits.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+# Word pairs are counted in this many slots, over a sample of this share of the documents.
+SLOTS = 1 << 20
+SAMPLE = 0.05
+# Stands before the first and after the last word of a line; makes the hash of a pair.
+_EDGE, _MIX = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
 
 _SPACED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana, Chinese.
@@ -58,33 +58,96 @@ def _compared_lines(text: str | None, min_words: int) -> Iterator[tuple[int, lis
             yield number, [], line.encode("utf-8", "surrogatepass")
 
 
-def simhashes(lines: list[list[bytes]]) -> np.ndarray:
-    """64-bit SimHash of each line: every bit is set as in most of the hashes of its words."""
-    if not lines:
-        return np.empty(0, np.int64)
+def _limit(words: int, similarity: float) -> int:
+    """Edits that lines may be apart if the longer one has so many words."""
+    return int((1 - similarity) * words + 1e-9)
+
+
+@lru_cache(maxsize=100_000)
+def keys_needed(words: int, similarity: float) -> int:
+    """How many of its rarest word pairs a line needs to share one with every similar line.
+
+    An edit changes two word pairs, an insertion one of the shorter line. So this many pairs
+    less one may be missing from the other line, and the rarest common pair is among them.
+    """
+    most, longer = 2 * _limit(words, similarity), words + 1
+    while longer - words <= _limit(longer, similarity):
+        most = max(most, 2 * _limit(longer, similarity) - (longer - words))
+        longer += 1
+    return most + 1 if most else 0
+
+
+def _word_pairs(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the adjacent words of all lines, edges included, and the line of each."""
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    hashes = np.fromiter(
-        (h for line in lines for h in map(xxhash.xxh3_64_intdigest, line)), np.uint64, sizes.sum()
+    padded = np.full(sizes.sum() + len(lines) + 1, _EDGE)
+    of = np.repeat(np.arange(len(lines)), sizes)
+    padded[np.arange(len(of)) + of + 1] = np.fromiter(
+        (h for line in lines for h in map(xxhash.xxh3_64_intdigest, line)), np.uint64, len(of)
     )
-    result = np.empty(len(lines), np.uint64)
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    low = 0
-    while low < len(lines):  # as many lines at a time as hold some 100,000 words
-        high = max(low + 1, int(np.searchsorted(starts, starts[low] + 100_000, "right")) - 1)
-        part = hashes[starts[low] : starts[high]]
-        bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, starts[low:high] - starts[low], axis=0, dtype=np.int32)
-        most = np.packbits(2 * ones > sizes[low:high, None], axis=1)
-        result[low:high] = most.view(np.uint64).ravel()
-        low = high
-    return result.view(np.int64)
+    return padded[:-1] * _MIX + padded[1:], np.repeat(np.arange(len(lines)), sizes + 1)
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs >> np.uint64(44)).astype(np.int64)
+
+
+def rarest_pairs(lines: list[list[bytes]], counts: np.ndarray, similarity: float) -> list[np.ndarray]:
+    """The rarest word pairs of each line by ``counts``, as many as ``keys_needed`` says."""
+    found: list[np.ndarray] = []
+    for some in _parts(lines):
+        pairs, of = _word_pairs(some)
+        order = np.lexsort((pairs, counts[_slots(pairs)], of))
+        pairs, of = pairs[order], of[order]
+        new = np.ones(len(pairs), bool)
+        new[1:] = (pairs[1:] != pairs[:-1]) | (of[1:] != of[:-1])
+        pairs, of = pairs[new], of[new]
+        starts = np.searchsorted(of, np.arange(len(some)))
+        needed = np.array([keys_needed(len(line), similarity) for line in some])
+        taken = np.arange(len(of)) - starts[of] < needed[of]
+        ends = np.cumsum(np.bincount(of[taken], minlength=len(some)))
+        found += np.split(pairs[taken].view(np.int64), ends[:-1])
+    return found
+
+
+def _parts(lines: list[list[bytes]], words: int = 100_000) -> Iterator[list[list[bytes]]]:
+    """Runs of lines that hold some ``words`` words together."""
+    start = held = 0
+    for end, line in enumerate(lines, 1):
+        held += len(line)
+        if held >= words or end == len(lines):
+            yield lines[start:end]
+            start, held = end, 0
+
+
+def _pair_counts(source: DataFrame, min_words: int) -> np.ndarray:
+    """How often the word pairs of each slot occur in a sample of the documents.
+
+    The counts only set the order in which pairs are taken as keys, so that common passages
+    bring few lines together; which lines are found does not depend on them.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in portions(batches):
+            lines = [w for t in batch["text"].to_pylist() for w in line_words(t) if len(w) >= min_words]
+            for some in _parts(lines):
+                total += np.bincount(_slots(_word_pairs(some)[0]), minlength=SLOTS)
+        at = np.nonzero(total)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "n"])
+
+    found = source.sample(SAMPLE, seed=1).select("text").mapInArrow(count, "slot bigint, n bigint")
+    found = found.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.uint32)
+    counts[found["slot"].to_numpy()] = np.minimum(found["n"].to_numpy(), 0xFFFFFFFF)
+    return counts
 
 
 def _hash(line: bytes) -> int:
     return xxhash.xxh3_64_intdigest(line) - (1 << 63)
 
 
-def _signed_lines(min_words: int):
+def _keyed_lines(min_words: int, similarity: float, counts: np.ndarray):
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             docs, numbers, found, hashes = [], [], [], []
@@ -94,15 +157,15 @@ def _signed_lines(min_words: int):
                     numbers.append(number)
                     found.append(words)
                     hashes.append(_hash(line))
-            signed = iter(simhashes([words for words in found if words]).tolist())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(docs, pa.int64()),
                     pa.array(numbers, pa.int32()),
                     pa.array(hashes, pa.int64()),
-                    pa.array([next(signed) if words else None for words in found], pa.int64()),
+                    pa.array(map(len, found), pa.int32()),
+                    pa.array(rarest_pairs(found, counts, similarity), pa.list_(pa.int64())),
                 ],
-                ["doc_id", "line_no", "line", "simhash"],
+                ["doc_id", "line_no", "line", "n_words", "keys"],
             )
 
     return lines
@@ -151,55 +214,50 @@ def _similar(similarity: float):
             keep = []
             for a, b in zip(batch["words_a"].to_pylist(), batch["words_b"].to_pylist(), strict=True):
                 a, b = a.split(), b.split()
-                limit = int((1 - similarity) * max(len(a), len(b)) + 1e-9)
+                limit = _limit(max(len(a), len(b)), similarity)
                 keep.append(abs(len(a) - len(b)) <= limit and edit_distance_within(a, b, limit))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return similar
 
 
-def _keys(simhash: Column) -> Column:
-    """One key for each pair of blocks; the number of the pair is part of it."""
-    blocks = [
-        F.shiftrightunsigned(simhash, start).bitwiseAND(F.lit((1 << width) - 1))
-        for start, width in BLOCKS
-    ]
-    pairs = enumerate(combinations(blocks, 2))
-    return F.array(*(F.shiftleft(a, 13) + b + F.lit(i << 26) for i, (a, b) in pairs))
-
-
 def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
     """``(doc_id, line_no)`` of every line that repeats an earlier one, lines counted from 0.
 
     Lines are compared by their words (see ``line_words``), those of fewer than ``min_words``
     words as they are written; blank lines are left alone. Lines belong together if they are
     equal, or, from ``min_words`` words on, if
-    their SimHashes are close and at least ``similarity`` of their words stay when one is
-    edited into the other, also by way of further lines. The occurrence with the smallest
+    at least ``similarity`` (0.5 or more) of their words stay when one is edited into
+    the other, also by way of further lines. The occurrence with the smallest
     ``doc_id`` and line number is the one that is not returned. Rows without ``doc_id`` are
     ignored, repeated rows of a document are treated alike.
     """
+    if similarity < 0.5:
+        raise ValueError(f"similarity must be 0.5 or more, not {similarity}")
     source = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
     lines = materialize(
         source.mapInArrow(
-            _signed_lines(min_words), "doc_id bigint, line_no int, line bigint, simhash bigint"
+            _keyed_lines(min_words, similarity, _pair_counts(source, min_words)),
+            "doc_id bigint, line_no int, line bigint, n_words int, keys array<bigint>",
         )
     )
     place = F.struct("doc_id", "line_no")
     distinct = materialize(
         lines.groupBy("line").agg(
-            F.first("simhash").alias("simhash"), F.min(place).alias("first"), F.count("*").alias("n")
+            F.first("n_words").alias("n_words"),
+            F.first("keys").alias("keys"),
+            F.min(place).alias("first"),
+            F.count("*").alias("n"),
         )
     )
-    entries = distinct.where("simhash is not null")
-    entries = entries.select(F.explode(_keys(F.col("simhash"))).alias("bucket"), F.col("line").alias("item"))
+    entries = distinct.select(F.explode("keys").alias("bucket"), F.col("line").alias("item"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        hashes = distinct.select("line", "simhash", F.col("first.doc_id").alias("doc_id"))
+        known = distinct.select("line", "n_words", F.col("first.doc_id").alias("doc_id"))
         for side in "ab":
-            pairs = pairs.join(hashes.toDF(side, f"simhash_{side}", f"doc_{side}"), side)
-        apart = F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b")))
-        pairs = materialize(pairs.where(apart <= MAX_BITS))
+            pairs = pairs.join(known.toDF(side, f"n_{side}", f"doc_{side}"), side)
+        allowed = F.floor(F.greatest("n_a", "n_b") * (1 - similarity) + 1e-9)
+        pairs = materialize(pairs.where(F.abs(F.col("n_a") - F.col("n_b")) <= allowed))
         holders, _, size = materialize_measured(
             pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
         )

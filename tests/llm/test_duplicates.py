@@ -114,6 +114,23 @@ def test_short_lines_and_scripts_without_spaces(spark):
     assert left == {1: rows[0][1], 2: "\na -= b\nyes"}
 
 
+def test_edited_lines_of_all_lengths_are_found(spark):
+    pick = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    first, second = [], []
+    for size in [*range(10, 40), 50, 66, 99, 100, 150] * 4:
+        line = pick.choices(words, k=size)
+        edited = list(line)
+        for at in pick.sample(range(size), size // 10):  # as many edits as 0.9 allows
+            edited[at] = "" if pick.random() < 0.3 else "new"
+        first.append(" ".join(line))
+        second.append(" ".join(edited))
+    second.append(first[0].replace("w", "v"))
+    rows = [(1, "\n".join(first), "a", "b", 1), (2, "\n".join(second), "a", "b", 2)]
+    left = {r.item: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert left == {1: rows[0][1], 2: second[-1]}
+
+
 def test_edit_distance_matches_the_plain_recurrence():
     pick = random.Random(3)
     for _ in range(400):
