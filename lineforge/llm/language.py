@@ -15,7 +15,9 @@ from lineforge.operators.joins import join_measured, materialize, materialize_me
 
 # Letter trigrams are counted in this many buckets.
 BUCKETS = 1 << 15
-# A declared language is known if at least this share of the rows that declare one name it.
+# A declared language is known if so many rows name it, which is enough to learn its trigrams
+# however large the table is. In small tables this share of the rows that declare one will do.
+LEAST_ROWS = 100
 LEAST_SHARE = 0.001
 # The text counts as much as this many independent trigrams, however long it is.
 TEXT_STRENGTH = 40
@@ -63,7 +65,8 @@ def fit_trigrams(rows: DataFrame) -> TrigramModel:
     """
     known = rows.where("declared is not null").groupBy("declared").count().orderBy("declared")
     known = known.withColumn("share", F.col("count") / F.sum("count").over(_all_rows()))
-    languages = [r["declared"] for r in known.where(F.col("share") >= LEAST_SHARE).collect()]
+    enough = (F.col("count") >= LEAST_ROWS) | (F.col("share") >= LEAST_SHARE)
+    languages = [r["declared"] for r in known.where(enough).collect()]
     number = {language: i for i, language in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

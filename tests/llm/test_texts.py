@@ -141,6 +141,21 @@ def test_language_weighs_text_and_origin(spark):
     assert empty.count() == 0
 
 
+def test_a_rare_language_is_known_in_a_large_table(spark):
+    rare = F.col("id") % 1100 == 7
+    table = spark.range(121_000).select(
+        F.col("id").alias("key"),
+        F.when(rare, "mto huu na nyumba hii pamoja na watu").otherwise("the river and this house").alias("text"),
+        F.when(rare, "sw").otherwise("en").alias("declared"),
+        F.concat(F.lit("www.h"), F.col("id") % 50, F.lit(".org")).alias("host"),
+        F.lit("org").alias("suffix"),
+    )
+    found = identify_language(table, "key", *(F.col(c) for c in ("text", "declared", "host", "suffix")))
+    assert {r["language"]: r["count"] for r in found.groupBy("language").count().collect()} == {
+        "sw": 110, "en": 120_890
+    }
+
+
 def test_toxicity_on_held_out_documents(spark):
     pick = random.Random(5)
     words = [f"{a}{b}{c}o" for a in "bdfgklm" for b in "aeiu" for c in "nrst"]
