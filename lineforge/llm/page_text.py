@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|iframe|svg|title|textarea|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?:\s(?:\"[^\"]*\"|'[^']*'|[^\"'>])*)?/>"
+    r"|<(?P<raw>script|style|noscript|template|iframe|svg|title|textarea|select)(?=[\s/>]|\Z)"
+    r".*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*)(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,

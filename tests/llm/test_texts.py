@@ -194,3 +194,10 @@ def test_pages_give_the_article_only(spark):
     found = {r.page_id: (r.text, r.n_chars) for r in extract_pages(table).collect()}
     text = "Fish & chips\nFirst line of the text.\nSecond one, cut off &am"
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
+
+
+def test_icons_do_not_swallow_the_page():
+    icons = ["<svg-icon></svg-icon>", "<svg/>", '<svg class="a>b" />', "<svg><title>x</title></svg>", "<title-bar></title-bar>"]
+    for icon in icons:
+        page = f"<article><p>Before it.</p>{icon}<p>After it.</p></article><svg><text>no</text></svg><p>End."
+        assert [b.text for b in blocks_of(page)] == ["Before it.", "After it.", "End."]
