@@ -115,8 +115,8 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text with begin and end, as little-endian unsigned 32-bit integers.
 
-        The words that are new in this batch are checked against the library in one call; its
-        ids stand wherever they differ.
+        The words that are new in this batch are checked against the library in one call; a
+        difference is an error.
         """
         split = [self.words(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         for known in (self.known, self.parts):
@@ -127,7 +127,9 @@ class PieceCodec:
         checks = self.library.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1)
         for word, ids, check in zip(new, own, checks, strict=True):
             # The library gives an empty text no ids, though a lone space has one.
-            self.known[word] = array("I", check if check and check != ids else ids).tobytes()
+            if check and check != ids:
+                raise ValueError(f"{word!r} is encoded as {ids}, by the library as {check}")
+            self.known[word] = array("I", ids).tobytes()
         get = self.known.__getitem__
         return [b"".join([self.begin, *map(get, words), self.end]) for words in split]
 

@@ -18,7 +18,7 @@ from lineforge.llm.language import identify_language
 from lineforge.llm.packing import pack_documents, place
 from lineforge.llm.page_samples import labelled_pages
 from lineforge.llm.page_text import blocks_of, default_model, extract_pages
-from lineforge.llm.pieces import encode_documents
+from lineforge.llm.pieces import PieceCodec, encode_documents
 from lineforge.llm.preference import preference_examples
 from lineforge.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from lineforge.llm.vector_search import top_matches
@@ -88,6 +88,13 @@ def test_pieces_equal_the_library(documents):
         assert r.decoded == library.decode(ids)
 
 
+def test_wrong_pieces_are_an_error():
+    codec = PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    codec.ranks.clear()  # nothing is merged any more
+    with pytest.raises(ValueError, match="▁house"):
+        codec.encode(["house"])
+
+
 def test_preference_examples_share_the_longest_prefix(spark):
     turns = [
         (1, "chosen", 0, "user", "Hi"), (1, "chosen", 1, "assistant", "Good"), (1, "chosen", 2, "user", "Thanks"),
