@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Rows worked on at a time. Words as objects take some twenty times the memory of their text.
 ROWS = 250
@@ -21,3 +23,18 @@ def portions(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa
             yield batch.slice(start, rows)
     batch = None
     pa.default_memory_pool().release_unused()
+
+
+def portions_of_size(
+    batches: Iterator[pa.RecordBatch], size: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``column`` holds some ``size`` bytes, a longer text alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        start = done = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+            yield batch.slice(start, end - start)
+            start, done = end, int(ends[end - 1])
+    batch = None
+    pa.default_memory_pool().release_unused()

@@ -10,11 +10,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineforge.llm.byte_bpe import encode_bytes
+from lineforge.llm.fill_middle import fill_in_middle, restored_text
 from lineforge.llm.language import identify_language
 from lineforge.llm.line_dedup import drop_repeated_lines
 from lineforge.llm.minhash import near_duplicates
 from lineforge.llm.packing import pack_documents
 from lineforge.llm.page_text import extract_pages
+from lineforge.llm.periodic_runs import collapse_loops
 from lineforge.llm.pieces import encode_documents
 from lineforge.llm.toxicity import (
     ToxicityModel,
@@ -78,6 +81,61 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the byte-level token ids of every document and of the bytes they decode to."""
+    encoded = encode_bytes(
+        _table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken")
+    )
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text restored."""
+    examples = fill_in_middle(_table(spark, tables_dir, "documents"))
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of loops, the longest of them, and digests of all loops and of
+    the text that is left without them."""
+    found = collapse_loops(docs)
+    longest = F.array_max(
+        F.transform(
+            "loops",
+            lambda r: F.struct(
+                r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")
+            ),
+        )
+    )
+    lines = F.transform(
+        "loops", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    )
+    found = found.withColumn("top", longest)
+    return found.select(
+        "doc_id",
+        F.size("loops").cast("bigint").alias("n_runs"),
+        (-F.col("top.start")).alias("start"),
+        F.col("top.length").alias("length"),
+        (-F.col("top.period")).alias("period"),
+        F.floor(1000 * F.col("top.length") / -F.col("top.period")).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def line_deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, without the lines that repeat or nearly repeat those of other documents."""
     return drop_repeated_lines(_table(spark, tables_dir, "documents"))
