@@ -19,7 +19,7 @@ WORD_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 # Words whose ids a task remembers at most, and the longest word that it remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 REMEMBERED_LENGTH = 100
 # Bytes of text encoded at a time; their words are held in memory together.
 SIZE = 1 << 19
@@ -86,20 +86,24 @@ class ByteCodec:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.words = regex.compile(pattern).findall
+        # Ids of words met lately, and of those met before; the older half is forgotten first.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode_word(self, word: str) -> bytes:
-        plain = word.encode()
-        whole = self.ranks.get(plain)
-        ids = array("i", merge(plain, self.ranks) if whole is None else [whole]).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            plain = word.encode()
+            whole = self.ranks.get(plain)
+            ids = array("i", merge(plain, self.ranks) if whole is None else [whole]).tobytes()
         if len(word) <= REMEMBERED_LENGTH:
             self.known[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers in the machine's byte order."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        if len(self.known) > REMEMBERED_WORDS // 2:
+            self.known, self.older = {}, self.known
         known, encode = self.known.get, self._encode_word
         return b"".join([known(w) or encode(w) for w in self.words(text)])
 
