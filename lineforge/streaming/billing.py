@@ -4,7 +4,8 @@ The stream reads arrival records (one row per landed file: ``file_path, file_nam
 size_bytes, modified_at, arrived_at``) from a folder that grows as files land. Each
 micro-batch takes its files' lines from the line table and conforms them exactly like the
 batch load, with the batch's processing time as load time; adjustments and rejects go to
-commit-logged folders under the state folder. Files without lines add nothing.
+commit-logged folders under the state folder, compacted as batches add up. Files without lines
+add nothing.
 
 Each batch reads the line table once, between the first and last path of its own files, and
 stores of their lines only what conforming needs.
@@ -49,6 +50,11 @@ def _ingest_batch(lines: DataFrame, state_dir: str):
         )
         committed.write_attempt(rejects_of(records), f"{state_dir}/rejects", batch_id, attempt)
         committed.commit(spark, f"{state_dir}/batches", batch_id, attempt)
+        committed.compact(
+            spark,
+            f"{state_dir}/batches",
+            {f"{state_dir}/adjustments": ADJUSTMENT_DDL, f"{state_dir}/rejects": REJECT_DDL},
+        )
 
     return run
 
