@@ -85,8 +85,18 @@ def date_from_iso_prefix(text: Column | str) -> Column:
     return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
+def date_from_yyyymmdd(text: Column | str) -> Column:
+    """Date when the text is exactly eight digits forming a real yyyyMMdd date, else null."""
+    t = _col(text)
+    return F.when(t.rlike(YYYYMMDD_TEXT), F.try_to_date(t, "yyyyMMdd"))
+
+
 def month_from_yyyymmdd(text: Column | str) -> Column:
     """``'yyyy-MM'`` when the text is exactly eight digits forming a real yyyyMMdd date."""
-    t = _col(text)
-    d = F.when(t.rlike(YYYYMMDD_TEXT), F.try_to_date(t, "yyyyMMdd"))
-    return F.date_format(d, "yyyy-MM")
+    return F.date_format(date_from_yyyymmdd(text), "yyyy-MM")
+
+
+def whole_number(text: Column | str) -> Column:
+    """A bigint from an optional ``-`` and digits, outer spaces and commas aside, else null."""
+    t = F.regexp_replace(F.trim(_col(text)), ",", "")
+    return F.when(t.rlike(r"^-?\d+\z"), t.try_cast("bigint"))

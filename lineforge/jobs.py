@@ -17,9 +17,11 @@ from lineforge.plans import (
     adjustment_reports,
     billing,
     billing_load,
+    deliveries,
     folders,
     sales,
     students,
+    typed_adjustments,
     words,
 )
 from lineforge.session import work_dir
@@ -101,6 +103,36 @@ def billing_adjustments_rejects(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.schema(billing_load.REJECT_DDL).parquet(f"{out}/rejects")
 
 
+def billing_adjustments_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The adjustments with real dates, quantities and amounts; values that can't be read are
+    written beside them."""
+    out = work_dir(spark, "billing-typed")
+    return typed_adjustments.load_typed_adjustments(
+        _lines(spark, tables_dir), f"{out}/adjustments", f"{out}/failed", LOAD_AS_OF
+    )
+
+
+def billing_redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each re-sent billing file changed against the delivery before it."""
+    return deliveries.redelivery_changes(
+        read_table(spark, tables_dir, "bill_files"), _lines(spark, tables_dir)
+    )
+
+
+def billing_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late billing files per feed and bill month; the late files are written to a new folder."""
+    return deliveries.late_arrivals(
+        read_table(spark, tables_dir, "bill_files"),
+        _lines(spark, tables_dir),
+        work_dir(spark, "billing-late-files"),
+    )
+
+
+def billing_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges, discounts, taxes and adjustments of each billing file."""
+    return deliveries.invoice_totals(_lines(spark, tables_dir))
+
+
 def billing_layout_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layout of each billing file from the width of its first non-blank line."""
     return billing.detect_layouts(_lines(spark, tables_dir))
@@ -314,8 +346,8 @@ def word_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 # Students and actors ------------------------------------------------------------------
 
 def typed_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Student rows typed by a run-time spec; every row is exported as headerless CSV to a
-    new folder under the checkpoint root, and the typed table is returned."""
+    """Student rows typed by a run-time spec, exported as headerless CSV to a new folder under
+    the checkpoint root and read back from there."""
     raw = read_table(spark, tables_dir, "student_rows")
     return students.export_typed_table(raw, work_dir(spark, "typed-table-export"))
 

@@ -119,26 +119,39 @@ def adjustments_null_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def adjustment_amount_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+# Cents that a bigint holds, as an amount.
+_LARGEST = "92233720368547758.07"
+
+
+def adjustment_amount_quantiles(lines: DataFrame, k: int = 4000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of valid amounts per category.
 
-    ``percentile_approx`` keeps a bounded quantile sketch per group and task; the rank
-    error is at most ``n / accuracy``.
+    A KLL sketch of whole cents per group and task, of a size that ``k`` bounds, keeps true
+    amounts; at the default the rank error is below 0.1 % of the group's amounts. Amounts of over
+    92 quadrillion, which the sketch can't tell apart, stand for the greatest (least) of them.
     """
+    large = F.lit(_LARGEST).cast("decimal(22,2)")
+    inside = F.greatest(F.least("amount", large), -large)
+    cents = (inside * 100).cast("bigint")
+
+    def amount(q: float):
+        found = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)) / F.lit(100).cast("decimal(3,0)")).cast(
+            "decimal(22,2)"
+        )
+        return F.when(found == large, F.col("most")).when(found == -large, F.col("least")).otherwise(found)
+
     return (
         _loaded(lines)
         .where(F.col("amount").isNotNull())
         .groupBy(CATEGORY)
         .agg(
             F.count(F.lit(1)).alias("n_valid"),
-            F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("q"),
+            F.kll_sketch_agg_bigint(cents, k).alias("sketch"),
+            F.max("amount").alias("most"),
+            F.min("amount").alias("least"),
         )
         .select(
-            CATEGORY,
-            "n_valid",
-            F.col("q")[0].cast("decimal(22,2)").alias("p50"),
-            F.col("q")[1].cast("decimal(22,2)").alias("p90"),
-            F.col("q")[2].cast("decimal(22,2)").alias("p99"),
+            CATEGORY, "n_valid", *(amount(q).alias(f"p{round(100 * q)}") for q in (0.5, 0.9, 0.99))
         )
     )
 

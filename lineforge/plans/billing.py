@@ -129,11 +129,22 @@ def layouts_of(widths: DataFrame) -> DataFrame:
     )
 
 
+def conforming_columns() -> dict[str, Column]:
+    """What conforming needs of a ``line``: the field count (null for blank lines), and the text of
+    adjustment records alone."""
+    is_record = starts_record("line", ADJUSTMENT_RECORD) & (
+        first_field("line") == F.lit(ADJUSTMENT_RECORD)
+    )
+    return {
+        "width": F.when(~is_blank("line"), field_count("line")),
+        "line": F.when(is_record, F.col("line")),
+    }
+
+
 def lines_of_files(lines: DataFrame, files: DataFrame, files_bytes: int) -> DataFrame:
     """What conforming needs of the lines of some ``files`` (``file_path``, materialized).
 
-    Stored as ``file_path, line_no, width, line``: the field count of every non-blank line, and
-    the text of adjustment records alone. Paths name the arrival day, so the scan is narrowed to
+    Stored as ``file_path, line_no`` and the columns of :func:`conforming_columns`. Paths name the arrival day, so the scan is narrowed to
     the first and last path below each of the landing folders, which lets Parquet skip the row
     groups of other days.
     """
@@ -148,17 +159,8 @@ def lines_of_files(lines: DataFrame, files: DataFrame, files_bytes: int) -> Data
     found = join_measured(
         lines.where(near), files.select("file_path"), files_bytes, "file_path", "left_semi"
     )
-    is_record = starts_record("line", ADJUSTMENT_RECORD) & (
-        first_field("line") == F.lit(ADJUSTMENT_RECORD)
-    )
-    return materialize(
-        found.select(
-            "file_path",
-            "line_no",
-            F.when(~is_blank("line"), field_count("line")).alias("width"),
-            F.when(is_record, F.col("line")).alias("line"),
-        )
-    )
+    needed = [value.alias(name) for name, value in conforming_columns().items()]
+    return materialize(found.select("file_path", "line_no", *needed))
 
 
 def record_candidates(lines: DataFrame, record_type: str = ADJUSTMENT_RECORD) -> DataFrame:

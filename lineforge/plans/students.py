@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineforge.operators.schema import apply_schema_spec
-from lineforge.sources.files import csv_write
+from lineforge.operators.schema import apply_schema_spec, parse_schema_spec
+from lineforge.sources.files import csv_scan, csv_write
 
 # The student table's column list, as (name, type name) pairs.
 STUDENT_SPEC = [("id", "Int"), ("name", "String"), ("percentage", "Double")]
@@ -22,10 +22,15 @@ def typed_table(raw: DataFrame, spec: str | Iterable[tuple[str, str]] = STUDENT_
 def export_typed_table(
     raw: DataFrame, path: str, spec: str | Iterable[tuple[str, str]] = STUDENT_SPEC
 ) -> DataFrame:
-    """Type ``raw`` and write every row as headerless CSV; fails if ``path`` exists."""
-    typed = typed_table(raw, spec)
-    csv_write(typed, path)
-    return typed
+    """Type ``raw`` and write every row as headerless CSV; fails if ``path`` exists.
+
+    Text keeps its outer spaces. Returns the export as its readers see it.
+    """
+    schema = parse_schema_spec(spec)
+    csv_write(typed_table(raw, spec), path, keep_whitespace=True)
+    return csv_scan(
+        raw.sparkSession, path, header=False, schema=schema, keep_whitespace=True, multiline=True
+    )
 
 
 def lookup_by_name(typed: DataFrame, wanted: str, column: str = "Name") -> DataFrame:

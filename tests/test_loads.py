@@ -44,6 +44,13 @@ def test_export_refuses_existing_target(spark, tables, scratch):
         export_typed_table(raw, f"{scratch}/students")
 
 
+def test_export_keeps_names_as_they_are(spark, scratch):
+    # Made-up students.
+    raw = spark.createDataFrame([(" 7", "  Ann ", "1,5"), ("8x", None, "2.5")], "a string, b string, c string")
+    back = export_typed_table(raw, f"{scratch}/students")
+    assert sorted(map(tuple, back.collect()), key=str) == [(7, "  Ann ", None), (None, None, 2.5)]
+
+
 def test_word_count_is_one_text_file_of_pairs(spark, scratch):
     # Made-up sentences for the test.
     lines = spark.createDataFrame(
