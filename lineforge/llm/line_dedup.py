@@ -1,29 +1,33 @@
-"""Removing repeated and nearly repeated lines across documents."""
+"""Removing repeated and nearly repeated lines across documents.
+
+Each line is cut into parts that do not depend on where they stand: its first and last words, and
+what lies between words whose hash is the least among their neighbours. Every part is signed with
+a SimHash of its words. Edits are few for the length of a line, so similar lines share at least
+one part; lines that share a signature are compared word by word.
+"""
 
 from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineforge.llm.batches import portions
+from lineforge.llm.batches import portions, portions_of_size
 from lineforge.llm.bucket_links import linked_groups
 from lineforge.operators.joins import join_measured, materialize, materialize_measured
 
-# Word pairs are counted in this many slots, over a sample of this share of the documents.
-SLOTS = 1 << 20
-SAMPLE = 0.05
-# Stands before the first and after the last word of a line; makes the hash of a pair.
-_EDGE, _MIX = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
+# Bytes of text worked on at a time.
+SIZE = 1 << 19
 
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPACED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana, Chinese.
 _UNSPACED = re.compile(
@@ -63,127 +67,100 @@ def _limit(words: int, similarity: float) -> int:
     return int((1 - similarity) * words + 1e-9)
 
 
-@lru_cache(maxsize=100_000)
-def keys_needed(words: int, similarity: float) -> int:
-    """How many of its rarest word pairs a line needs to share one with every similar line.
-
-    An edit changes two word pairs, an insertion one of the shorter line. So this many pairs
-    less one may be missing from the other line, and the rarest common pair is among them.
-    """
-    most, longer = 2 * _limit(words, similarity), words + 1
-    while longer - words <= _limit(longer, similarity):
-        most = max(most, 2 * _limit(longer, similarity) - (longer - words))
-        longer += 1
-    return most + 1 if most else 0
-
-
-def _word_pairs(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the adjacent words of all lines, edges included, and the line of each."""
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    padded = np.full(sizes.sum() + len(lines) + 1, _EDGE)
-    of = np.repeat(np.arange(len(lines)), sizes)
-    padded[np.arange(len(of)) + of + 1] = np.fromiter(
-        (h for line in lines for h in map(xxhash.xxh3_64_intdigest, line)), np.uint64, len(of)
-    )
-    return padded[:-1] * _MIX + padded[1:], np.repeat(np.arange(len(lines)), sizes + 1)
-
+def _sums(hashes: np.ndarray) -> np.ndarray:
+    """How many of the hashes before each position have each of the 64 bits set."""
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+    sums = np.zeros((len(hashes) + 1, 64), np.int32)
+    np.cumsum(bits, axis=0, out=sums[1:])
+    return sums
 
-def _slots(pairs: np.ndarray) -> np.ndarray:
-    return (pairs >> np.uint64(44)).astype(np.int64)
 
+def part_signatures(lines: list[list[bytes]], similarity: float) -> list[np.ndarray]:
+    """Signatures of the parts of every line; none for lines to which only equal ones are similar.
 
-def rarest_pairs(lines: list[list[bytes]], counts: np.ndarray, similarity: float) -> list[np.ndarray]:
-    """The rarest word pairs of each line by ``counts``, as many as ``keys_needed`` says."""
+    On average ``reach`` words lie between two edits. The parts at the ends take half as many
+    words, and a word ends a part inside if its hash is the least within 0.3 times as many on
+    either side. A signature has those bits set that most words of the part have set.
+    """
+    reach = 1 / max(1 - similarity, 1e-9)
+    end, near = max(1, int(reach / 2 + 1e-9)), max(1, int(0.3 * reach + 1e-9))
     found: list[np.ndarray] = []
-    for some in _parts(lines):
-        pairs, of = _word_pairs(some)
-        order = np.lexsort((pairs, counts[_slots(pairs)], of))
-        pairs, of = pairs[order], of[order]
-        new = np.ones(len(pairs), bool)
-        new[1:] = (pairs[1:] != pairs[:-1]) | (of[1:] != of[:-1])
-        pairs, of = pairs[new], of[new]
-        starts = np.searchsorted(of, np.arange(len(some)))
-        needed = np.array([keys_needed(len(line), similarity) for line in some])
-        taken = np.arange(len(of)) - starts[of] < needed[of]
-        ends = np.cumsum(np.bincount(of[taken], minlength=len(some)))
-        found += np.split(pairs[taken].view(np.int64), ends[:-1])
+    for some in _runs(lines):
+        sizes = np.fromiter(map(len, some), np.int64, len(some))
+        last = np.cumsum(sizes)
+        first = last - sizes
+        total = int(last[-1])
+        hashes = np.fromiter(
+            (h for line in some for h in map(xxhash.xxh3_64_intdigest, line)), np.uint64, total
+        )
+        # The partner of a line may be longer by the edits that it allows.
+        edited = np.flatnonzero((sizes + 1) * (1 - similarity) + 1e-9 >= 1)
+        of = np.repeat(np.arange(len(some)), sizes)
+        cuts = np.empty(0, np.int64)
+        if total > 2 * near:
+            least = np.minimum.reduce([hashes[i : total - 2 * near + i] for i in range(2 * near + 1)])
+            cuts = np.flatnonzero(least == hashes[near : total - near]) + near
+            cuts = cuts[(cuts - near >= first[of[cuts]]) & (cuts + near < last[of[cuts]])]
+        inner = of[cuts[1:]] == of[cuts[:-1]]
+        starts = np.concatenate([first[edited], np.maximum(first, last - end)[edited], cuts[:-1][inner]])
+        ends = np.concatenate([np.minimum(last, first + end)[edited], last[edited], cuts[1:][inner]])
+        sums, length = _sums(hashes), ends - starts
+        most = 2 * (sums[ends] - sums[starts]) > length[:, None]
+        signed = np.packbits(most, axis=1).view(np.uint64).ravel() ^ (length.astype(np.uint64) * _MIX)
+        owner = of[starts]
+        order = np.lexsort((signed, owner))
+        signed, owner = signed[order], owner[order]
+        new = np.ones(len(signed), bool)
+        new[1:] = (signed[1:] != signed[:-1]) | (owner[1:] != owner[:-1])
+        bounds = np.searchsorted(owner[new], np.arange(1, len(some)))
+        found += np.split(signed[new].view(np.int64), bounds)
     return found
 
 
-def _parts(lines: list[list[bytes]], words: int = 100_000) -> Iterator[list[list[bytes]]]:
+def _runs(lines: list[list[bytes]], words: int = 50_000) -> Iterator[list[list[bytes]]]:
     """Runs of lines that hold some ``words`` words together."""
     start = held = 0
     for end, line in enumerate(lines, 1):
         held += len(line)
-        if held >= words or end == len(lines):
+        if held >= words or (end == len(lines) and held):
             yield lines[start:end]
             start, held = end, 0
 
 
-def _pair_counts(source: DataFrame, min_words: int) -> np.ndarray:
-    """How often the word pairs of each slot occur in a sample of the documents.
-
-    The counts only set the order in which pairs are taken as keys, so that common passages
-    bring few lines together; which lines are found does not depend on them.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for batch in portions(batches):
-            lines = [w for t in batch["text"].to_pylist() for w in line_words(t) if len(w) >= min_words]
-            for some in _parts(lines):
-                total += np.bincount(_slots(_word_pairs(some)[0]), minlength=SLOTS)
-        at = np.nonzero(total)[0]
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "n"])
-
-    found = source.sample(SAMPLE, seed=1).select("text").mapInArrow(count, "slot bigint, n bigint")
-    found = found.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(SLOTS, np.uint32)
-    counts[found["slot"].to_numpy()] = np.minimum(found["n"].to_numpy(), 0xFFFFFFFF)
-    return counts
-
-
 def _hash(line: bytes) -> int:
     return xxhash.xxh3_64_intdigest(line) - (1 << 63)
 
 
-def _keyed_lines(min_words: int, similarity: float, counts: np.ndarray):
+def _signed_lines(min_words: int, similarity: float):
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            docs, numbers, found, hashes = [], [], [], []
+        for batch in portions_of_size(batches, SIZE):
+            docs, numbers, hashes, texts, compared = [], [], [], [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 for number, words, line in _compared_lines(text, min_words):
                     docs.append(doc)
                     numbers.append(number)
-                    found.append(words)
                     hashes.append(_hash(line))
+                    texts.append(line if words else None)
+                    if words:
+                        compared.append(words)
+            signed = iter(part_signatures(compared, similarity))
+            parts = [next(signed) if text is not None else None for text in texts]
+            # Only lines with signatures are ever compared by their words.
+            texts = [t if p is not None and len(p) else None for t, p in zip(texts, parts, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(docs, pa.int64()),
                     pa.array(numbers, pa.int32()),
                     pa.array(hashes, pa.int64()),
-                    pa.array(map(len, found), pa.int32()),
-                    pa.array(rarest_pairs(found, counts, similarity), pa.list_(pa.int64())),
+                    pa.array(parts, pa.list_(pa.int64())),
+                    pa.array(texts, pa.binary()),
                 ],
-                ["doc_id", "line_no", "line", "n_words", "keys"],
+                ["doc_id", "line_no", "line", "parts", "words"],
             )
 
     return lines
 
 
-def _line_texts(min_words: int):
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            texts = batch["text"].to_pylist()
-            found = [line for t in texts for _, words, line in _compared_lines(t, min_words) if words]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_hash, found), pa.int64()), pa.array(found, pa.binary())],
-                ["line", "words"],
-            )
-
-    return texts
-
-
 def edit_distance_within(a: list, b: list, limit: int) -> bool:
     """Whether at most ``limit`` insertions, removals and replacements turn ``a`` into ``b``.
 
@@ -221,14 +198,39 @@ def _similar(similarity: float):
     return similar
 
 
+def _compare_block(similarity: float):
+    """Links between the challengers of a block and its other lines."""
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        lines = [w.split() for w in block["words"]]
+        rows = list(zip(block["item"], block["component"], lines, strict=True))
+        challenges = block["challenger"].to_list()
+        faced = sorted((r for r, c in zip(rows, challenges, strict=True) if not c), key=lambda r: len(r[2]))
+        sizes = [len(words) for _, _, words in faced]
+        for item, group, own in (r for r, c in zip(rows, challenges, strict=True) if c):
+            # Lines of other lengths can't be similar.
+            least = bisect_left(sizes, len(own) - _limit(len(own), similarity))
+            for other, apart, words in faced[least:]:
+                limit = _limit(max(len(own), len(words)), similarity)
+                if len(words) - len(own) > limit:
+                    break
+                if group != apart and edit_distance_within(own, words, limit):
+                    found.append((item, other))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return compare
+
+
 def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
     """``(doc_id, line_no)`` of every line that repeats an earlier one, lines counted from 0.
 
     Lines are compared by their words (see ``line_words``), those of fewer than ``min_words``
     words as they are written; blank lines are left alone. Lines belong together if they are
-    equal, or, from ``min_words`` words on, if
+    equal, or, from ``min_words`` words on, if they share a part (see ``part_signatures``) and
     at least ``similarity`` (0.5 or more) of their words stay when one is edited into
-    the other, also by way of further lines. The occurrence with the smallest
+    the other, also by way of further lines. At the default all similar lines of up to 19 words
+    share a part, and some 98 of 100 longer ones. The occurrence with the smallest
     ``doc_id`` and line number is the one that is not returned. Rows without ``doc_id`` are
     ignored, repeated rows of a document are treated alike.
     """
@@ -237,90 +239,81 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9)
     source = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
     lines = materialize(
         source.mapInArrow(
-            _keyed_lines(min_words, similarity, _pair_counts(source, min_words)),
-            "doc_id bigint, line_no int, line bigint, n_words int, keys array<bigint>",
+            _signed_lines(min_words, similarity),
+            "doc_id bigint, line_no int, line bigint, parts array<bigint>, words binary",
         )
     )
-    place = F.struct("doc_id", "line_no")
-    distinct = materialize(
-        lines.groupBy("line").agg(
-            F.first("n_words").alias("n_words"),
-            F.first("keys").alias("keys"),
-            F.min(place).alias("first"),
-            F.count("*").alias("n"),
-        )
+    entries = lines.select(F.explode("parts").alias("bucket"), F.col("line").alias("item"))
+    # Most parts occur in one line only. The others are few, and so are the lines that hold them.
+    shared, _, size = materialize_measured(
+        entries.groupBy("bucket")
+        .agg(F.min("item").alias("low"), F.max("item").alias("high"))
+        .where("low <> high")
+        .select("bucket")
     )
-    entries = distinct.select(F.explode("keys").alias("bucket"), F.col("line").alias("item"))
+    entries = materialize(join_measured(entries, shared, size, "bucket", "left_semi").distinct())
+    wanted, _, size = materialize_measured(entries.select(F.col("item").alias("line")).distinct())
+    texts = join_measured(lines.select("line", "words"), wanted, size, "line", "left_semi")
+    texts = materialize(texts.dropDuplicates(["line"]))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        known = distinct.select("line", "n_words", F.col("first.doc_id").alias("doc_id"))
         for side in "ab":
-            pairs = pairs.join(known.toDF(side, f"n_{side}", f"doc_{side}"), side)
-        allowed = F.floor(F.greatest("n_a", "n_b") * (1 - similarity) + 1e-9)
-        pairs = materialize(pairs.where(F.abs(F.col("n_a") - F.col("n_b")) <= allowed))
-        holders, _, size = materialize_measured(
-            pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
-        )
-        wanted, _, wanted_size = materialize_measured(
-            pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-        )
-        texts = join_measured(source, holders, size, "doc_id", "left_semi")
-        texts = texts.mapInArrow(_line_texts(min_words), "line bigint, words binary")
-        texts = join_measured(texts, wanted, wanted_size, "line", "left_semi")
-        texts = materialize(texts.dropDuplicates(["line"]))
-        for side in "ab":
-            pairs = pairs.join(texts.toDF(side, f"words_{side}"), side)
+            pairs = pairs.join(texts.select(F.col("line").alias(side), F.col("words").alias(f"words_{side}")), side)
         return pairs.select("a", "b", "words_a", "words_b").mapInArrow(
             _similar(similarity), "a bigint, b bigint"
         )
 
-    groups = linked_groups(entries, verify)
-    member = distinct.join(groups, F.col("line") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "line")
-    )
-    member = materialize(member.select("line", "component", "first", "n"))
-    kept = member.groupBy(F.col("component").alias("of")).agg(
-        F.min("first").alias("kept"), F.sum("n").alias("occurrences")
-    )
+    def verify_blocks(blocks: DataFrame) -> DataFrame:
+        return (
+            blocks.join(texts, F.col("item") == F.col("line"))
+            .groupBy("main", "i", "j")
+            .applyInPandas(_compare_block(similarity), "a bigint, b bigint")
+        )
+
+    groups, _, size = materialize_measured(linked_groups(entries, verify, verify_blocks))
+    place = F.struct("doc_id", "line_no")
+    counted = materialize(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    groups = groups.withColumnRenamed("node", "line")
+    grouped = join_measured(counted, groups, size, "line")
+    kept = grouped.groupBy(F.col("component").alias("of")).agg(F.min("first").alias("kept"))
+    grouped = grouped.join(kept, F.col("component") == F.col("of")).select("line", "kept")
+    alone = join_measured(counted.where("n > 1"), groups, size, "line", "left_anti")
     repeated, _, size = materialize_measured(
-        member.join(kept.where("occurrences > 1"), F.col("component") == F.col("of")).select(
+        grouped.union(alone.select("line", "first")).select(
             "line", F.col("kept.doc_id").alias("kept_doc"), F.col("kept.line_no").alias("kept_line")
         )
     )
     return (
-        join_measured(lines, repeated, size, "line")
+        join_measured(lines.select("doc_id", "line_no", "line"), repeated, size, "line")
         .where("doc_id <> kept_doc or line_no <> kept_line")
         .select("doc_id", "line_no")
         .distinct()
     )
 
 
-def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
-    def left(text: str | None, numbers: np.ndarray | None) -> str | None:
-        if text is None or numbers is None:
-            return text
-        gone = set(numbers)
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-
-    return pd.Series([left(*row) for row in zip(texts, dropped, strict=True)], dtype=object)
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; every row and column stays.
 
-    The text of a document that only repeats others becomes empty.
+    The text of a document that only repeats others becomes empty; null texts stay null.
     """
-    dropped = repeated_lines(docs, min_words, similarity).groupBy(F.col("doc_id").alias("_of_doc"))
+    of, gone, split = (free_name(docs, n) for n in ("line_of", "lines_gone", "lines_of_text"))
     dropped, _, size = materialize_measured(
-        dropped.agg(F.collect_list("line_no").alias("_dropped_lines"))
+        repeated_lines(docs, min_words, similarity)
+        .groupBy(F.col("doc_id").alias(of))
+        .agg(F.collect_list("line_no").alias(gone))
     )
     # The lists count as one value each in the measured size, so small tables alone qualify.
-    joined = join_measured(
-        docs.withColumn("_of_doc", F.col("doc_id").cast("bigint")), dropped, 8 * size, "_of_doc", "left"
-    )
-    # The user-defined function runs on documents that lose lines; others pass as they are.
-    without = F.pandas_udf(_without, "string")
-    left = F.when(F.col("_dropped_lines").isNull(), F.col("text")).otherwise(
-        without("text", "_dropped_lines")
-    )
-    return joined.withColumn("text", left).select(*(f"`{c}`" for c in docs.columns))
+    joined = join_measured(docs, dropped, 8 * size, docs["doc_id"].cast("bigint") == dropped[of], "left")
+    joined = joined.withColumn(split, F.when(F.col(gone).isNotNull(), F.split("text", "\n", -1)))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col(gone))
+    left = F.array_join(F.transform(numbers, lambda i: F.get(F.col(split), i)), "\n")
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(left)
+    return joined.withColumn("text", text).select(*(f"`{c}`" for c in docs.columns))

@@ -149,7 +149,7 @@ class PageModel:
 
     def main_text(self, html: str | None) -> str:
         blocks = blocks_of(html)
-        return "\n".join(b.text for b, keep in zip(blocks, self.decode(blocks), strict=True) if keep)
+        return "\n\n".join(b.text for b, keep in zip(blocks, self.decode(blocks), strict=True) if keep)
 
 
 def fit_pages(pages: list[tuple[str, list[int]]], rounds: int = 60, penalty: float = 1e-3) -> PageModel:
@@ -198,7 +198,7 @@ def extract_pages(pages: DataFrame, model: PageModel | None = None) -> DataFrame
     """``(page_id, url, text, n_chars)`` for every row of ``pages``.
 
     ``pages`` needs ``page_id`` (bigint), ``url`` and ``html``; other columns are not read.
-    ``text`` holds the blocks of the main text in page order, joined by line breaks, and is
+    ``text`` holds the blocks of the main text in page order, an empty line between them, and is
     empty for null and empty pages; ``n_chars`` counts its code points.
     """
     model = model or default_model()

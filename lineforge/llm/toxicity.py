@@ -198,11 +198,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """Rows of ``docs`` whose text scores below ``threshold``, all columns kept."""
+    """Rows of ``docs`` whose text scores below ``threshold``, all columns kept.
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            keep = [model.score(t) < threshold for t in batch["text"].to_pylist()]
-            yield batch.filter(pa.array(keep, pa.bool_()))
+    Only texts go to Python, and only scores come back.
+    """
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array((model.score(t.as_py()) for t in texts), pa.float64())
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.where(score("text") < threshold)

@@ -9,7 +9,12 @@ import pytest
 
 from lineforge.llm import bucket_links
 from lineforge.llm.components import connected_components
-from lineforge.llm.line_dedup import drop_repeated_lines, edit_distance_within
+from lineforge.llm.line_dedup import (
+    drop_repeated_lines,
+    edit_distance_within,
+    part_signatures,
+    repeated_lines,
+)
 from lineforge.llm.minhash import drop_near_duplicates, near_duplicates
 from lineforge.llm.vector_links import near_vectors, tile_links
 
@@ -114,21 +119,54 @@ def test_short_lines_and_scripts_without_spaces(spark):
     assert left == {1: rows[0][1], 2: "\na -= b\nyes"}
 
 
-def test_edited_lines_of_all_lengths_are_found(spark):
+def _edited(pick, line, edits):
+    """The line after replacing, removing or inserting so many words."""
+    line = list(line)
+    for _ in range(edits):
+        at = pick.randrange(len(line))
+        line[at : at + pick.choice([0, 1, 1])] = ["new"] * pick.choice([0, 1, 1])
+    return line
+
+
+def test_similar_lines_of_all_lengths_share_a_part():
     pick = random.Random(6)
-    words = [f"w{i}" for i in range(3000)]
-    first, second = [], []
-    for size in [*range(10, 40), 50, 66, 99, 100, 150] * 4:
-        line = pick.choices(words, k=size)
-        edited = list(line)
-        for at in pick.sample(range(size), size // 10):  # as many edits as 0.9 allows
-            edited[at] = "" if pick.random() < 0.3 else "new"
-        first.append(" ".join(line))
-        second.append(" ".join(edited))
-    second.append(first[0].replace("w", "v"))
-    rows = [(1, "\n".join(first), "a", "b", 1), (2, "\n".join(second), "a", "b", 2)]
-    left = {r.item: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert left == {1: rows[0][1], 2: second[-1]}
+    words = [f"w{i}".encode() for i in range(3000)]
+    for low, high in [(10, 19), (20, 29), (30, 49), (50, 99), (100, 300)]:
+        lines = [pick.choices(words, k=pick.randint(low, high)) for _ in range(500)]
+        edited = [[w if isinstance(w, bytes) else w.encode() for w in _edited(pick, x, len(x) // 10)] for x in lines]
+        parts = zip(part_signatures(lines, 0.9), part_signatures(edited, 0.9), strict=True)
+        found = sum(bool(set(a) & set(b)) for a, b in parts)
+        assert found == 500 if high < 20 else found >= 475
+
+
+@pytest.mark.parametrize("pairs_per_item", [4, 0])
+def test_lines_match_brute_force(spark, monkeypatch, pairs_per_item):
+    monkeypatch.setattr(bucket_links, "PAIRS_PER_ITEM", pairs_per_item)
+    pick = random.Random(7)
+    words = [f"w{i}" for i in range(500)]
+    lines = [pick.choices(words, k=pick.randint(5, 19)) for _ in range(60)]
+    lines += [_edited(pick, pick.choice(lines), pick.randint(0, 2)) for _ in range(140)]
+    lines += [lines[0][:5] + pick.choices(words, k=10) for _ in range(40)]  # begin alike
+    pick.shuffle(lines)
+    linked = [
+        (i, j)
+        for i in range(len(lines))
+        for j in range(i)
+        if edit_distance_within(lines[i], lines[j], max(len(lines[i]), len(lines[j])) // 10)
+    ]
+    group = _groups(range(len(lines)), linked)
+    rows = [(i // 20, "\n".join(" ".join(x) for x in lines[i : i + 20]), "", "", i) for i in range(0, len(lines), 20)]
+    found = {(r.doc_id, r.line_no) for r in repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {divmod(i, 20) for i in range(len(lines)) if group[i] != i}
+
+
+def test_clashing_column_names_stay(spark):
+    line = "this made up line stands in both of the documents here"
+    names = ["doc_id", "text", "line_of", "lines_gone", "Lines_of_text"]
+    rows = [(1, line, 1, 2, "x"), (2, f"{line}\nend", 3, 4, "y")]
+    table = drop_repeated_lines(spark.createDataFrame(rows, names))
+    assert table.columns == names
+    assert sorted(map(tuple, table.collect())) == [rows[0], (2, "end", 3, 4, "y")]
 
 
 def test_edit_distance_matches_the_plain_recurrence():

@@ -199,7 +199,7 @@ def test_pages_give_the_article_only(spark):
     rows = [(1, "u", page, 0), (2, None, None, 0), (3, "v", "", 0)]
     table = spark.createDataFrame(rows, "page_id bigint, url string, html string, n_chars int")
     found = {r.page_id: (r.text, r.n_chars) for r in extract_pages(table).collect()}
-    text = "Fish & chips\nFirst line of the text.\nSecond one, cut off &am"
+    text = "Fish & chips\n\nFirst line of the text.\n\nSecond one, cut off &am"
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
