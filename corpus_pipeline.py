@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lineforge.llm.jobs import toxicity_model
 from lineforge.llm.language import identify_language
-from lineforge.llm.line_dedup import drop_repeated_lines
+from lineforge.llm.line_dedup import drop_repeated_lines, free_name
 from lineforge.llm.minhash import drop_near_duplicates
 from lineforge.llm.packing import pack_documents
 from lineforge.llm.toxicity import drop_toxic
@@ -33,7 +33,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language neither their text nor their origin tells.
 
-    The language a document is filed under counts as declared, its source as host.
+    Null and empty texts are judged by their origin alone. The language a document is filed under counts as declared, its source as host.
     """
     found = identify_language(
         docs,
@@ -53,19 +53,25 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Every line of a dropped document stands in one that is kept. ``n_chars`` follows the text.
     """
-    had_text = F.coalesce(F.trim("text") != "", F.lit(False))
-    left = drop_repeated_lines(docs.withColumn("_had_text", had_text))
-    left = left.where(~F.col("_had_text") | (F.trim("text") != "")).drop("_had_text")
+    had_text = free_name(docs, "had_text")
+    left = drop_repeated_lines(docs.withColumn(had_text, F.coalesce(F.trim("text") != "", F.lit(False))))
+    left = left.where(~F.col(had_text) | (F.trim("text") != "")).drop(had_text)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of every group that shares at least 80 % of its five-word shingles."""
+    """Keep one document of every group that shares at least 80 % of its five-word shingles.
+
+    Null and blank texts belong to no group and stay.
+    """
     return drop_near_duplicates(docs, words=5, similarity_percent=80)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sequences of 1,024 tokens with the tokenizer in the folder ``TOKENIZER_DIR`` names."""
+    """Sequences of 1,024 tokens with the tokenizer in the folder ``TOKENIZER_DIR`` names.
+
+    Null and empty texts give a single end-of-document token.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # The workers go on to other stages, so they remember fewer words than for packing alone.
     return pack_documents(docs, path, window=1024, remembered_words=20_000)
