@@ -100,7 +100,7 @@ def _all_pairs(opened: DataFrame) -> DataFrame:
     ).select("item", "pivot")
 
 
-def _blocks(opened: DataFrame) -> DataFrame:
+def _blocks(opened: DataFrame, size: int) -> DataFrame:
     """Crowded buckets as blocks ``(main, i, j, item, component, challenger)``.
 
     The items outside a bucket's main group challenge that group and each other. They meet
@@ -113,8 +113,8 @@ def _blocks(opened: DataFrame) -> DataFrame:
         .withColumn("challenger", F.col("component") != F.col("main"))
     )
     count = faced.groupBy(F.col("main").alias("of"), F.xxhash64("main").alias("spread")).agg(
-        F.ceil(F.count_if("challenger") / BLOCK).alias("rows"),
-        F.ceil(F.count("*") / BLOCK).alias("columns"),
+        F.ceil(F.count_if("challenger") / size).alias("rows"),
+        F.ceil(F.count("*") / size).alias("columns"),
     )
     sized = faced.join(count, F.col("main") == F.col("of"))
     place = F.xxhash64("item")
@@ -141,12 +141,13 @@ def linked_groups(
     entries: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
     verify_blocks: Callable[[DataFrame], DataFrame] | None = None,
+    block: int = BLOCK,
 ) -> DataFrame:
     """``(node, component)`` of the items that verified links join into groups.
 
     ``entries`` holds ``(bucket bigint, item bigint)``, distinct. ``verify`` takes distinct
     pairs ``(a, b)`` with ``a < b`` and returns those that are links; ``verify_blocks`` does
-    the same for the items of blocks (see ``_blocks``). Two items of a common bucket are
+    the same for the items of blocks (see ``_blocks``) of ``block`` items on either side. Two items of a common bucket are
     compared unless links found before already connect them, so the groups are those that
     comparing all pairs would give.
 
@@ -172,7 +173,7 @@ def linked_groups(
         )
         found = verify(pairs.distinct())
         if not last and turn == PIVOT_ROUNDS and verify_blocks:
-            found = found.union(verify_blocks(_blocks(crowded)))
+            found = found.union(verify_blocks(_blocks(crowded, block)))
         found, new, _ = materialize_measured(found)
         if new or links is None:
             links = found if links is None else links.union(found)

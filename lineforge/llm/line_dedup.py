@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import re
 import string
-from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,8 +26,12 @@ from lineforge.operators.joins import join_measured, materialize, materialize_me
 
 # Bytes of text worked on at a time.
 SIZE = 1 << 19
+# Lines on either side of a block that one task compares.
+BLOCK = 4096
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# The bits of each byte value as eight bytes.
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 _SPACED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana, Chinese.
 _UNSPACED = re.compile(
@@ -67,11 +71,18 @@ def _limit(words: int, similarity: float) -> int:
     return int((1 - similarity) * words + 1e-9)
 
 
+def _word_hashes(lines: list[list[bytes]], total: int) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64, total)
+
+
 def _sums(hashes: np.ndarray) -> np.ndarray:
-    """How many of the hashes before each position have each of the 64 bits set."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(hashes) + 1, 64), np.int32)
-    np.cumsum(bits, axis=0, out=sums[1:])
+    """How many of the hashes before each position have each of the 64 bits set.
+
+    Counts take a byte each, eight to a number; the difference of two rows is right for parts of
+    up to 255 words, and the same for equal parts of any length.
+    """
+    sums = np.zeros((len(hashes) + 1, 8), np.uint64)
+    np.cumsum(_SPREAD[hashes.view(np.uint8)].reshape(-1, 8), axis=0, out=sums[1:])
     return sums
 
 
@@ -79,8 +90,8 @@ def part_signatures(lines: list[list[bytes]], similarity: float) -> list[np.ndar
     """Signatures of the parts of every line; none for lines to which only equal ones are similar.
 
     On average ``reach`` words lie between two edits. The parts at the ends take half as many
-    words, and a word ends a part inside if its hash is the least within 0.3 times as many on
-    either side. A signature has those bits set that most words of the part have set.
+    words, and a word ends a part and begins the next if its hash is the least, and the first of
+    equal ones, within 0.3 times as many on either side. A signature has those bits set that most words of the part have set.
     """
     reach = 1 / max(1 - similarity, 1e-9)
     end, near = max(1, int(reach / 2 + 1e-9)), max(1, int(0.3 * reach + 1e-9))
@@ -90,22 +101,22 @@ def part_signatures(lines: list[list[bytes]], similarity: float) -> list[np.ndar
         last = np.cumsum(sizes)
         first = last - sizes
         total = int(last[-1])
-        hashes = np.fromiter(
-            (h for line in some for h in map(xxhash.xxh3_64_intdigest, line)), np.uint64, total
-        )
+        hashes = _word_hashes(some, total)
         # The partner of a line may be longer by the edits that it allows.
         edited = np.flatnonzero((sizes + 1) * (1 - similarity) + 1e-9 >= 1)
         of = np.repeat(np.arange(len(some)), sizes)
         cuts = np.empty(0, np.int64)
         if total > 2 * near:
-            least = np.minimum.reduce([hashes[i : total - 2 * near + i] for i in range(2 * near + 1)])
-            cuts = np.flatnonzero(least == hashes[near : total - near]) + near
+            around = [hashes[i : total - 2 * near + i] for i in range(2 * near + 1)]
+            own = around[near]
+            least = (own < np.minimum.reduce(around[:near])) & (own <= np.minimum.reduce(around[near + 1 :]))
+            cuts = np.flatnonzero(least) + near
             cuts = cuts[(cuts - near >= first[of[cuts]]) & (cuts + near < last[of[cuts]])]
         inner = of[cuts[1:]] == of[cuts[:-1]]
         starts = np.concatenate([first[edited], np.maximum(first, last - end)[edited], cuts[:-1][inner]])
-        ends = np.concatenate([np.minimum(last, first + end)[edited], last[edited], cuts[1:][inner]])
+        ends = np.concatenate([np.minimum(last, first + end)[edited], last[edited], cuts[1:][inner] + 1])
         sums, length = _sums(hashes), ends - starts
-        most = 2 * (sums[ends] - sums[starts]) > length[:, None]
+        most = 2 * (sums[ends] - sums[starts]).view(np.uint8).astype(np.int64) > length[:, None]
         signed = np.packbits(most, axis=1).view(np.uint64).ravel() ^ (length.astype(np.uint64) * _MIX)
         owner = of[starts]
         order = np.lexsort((signed, owner))
@@ -192,32 +203,45 @@ def _similar(similarity: float):
             for a, b in zip(batch["words_a"].to_pylist(), batch["words_b"].to_pylist(), strict=True):
                 a, b = a.split(), b.split()
                 limit = _limit(max(len(a), len(b)), similarity)
-                keep.append(abs(len(a) - len(b)) <= limit and edit_distance_within(a, b, limit))
+                # An edit takes away one word at most, so most pairs need no closer look.
+                near = abs(len(a) - len(b)) <= limit and len(set(a).difference(b)) <= limit
+                keep.append(near and edit_distance_within(a, b, limit))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return similar
 
 
 def _compare_block(similarity: float):
-    """Links between the challengers of a block and its other lines."""
+    """Links between the challengers of a block and its other lines.
+
+    An edit changes the number of words in two of 64 classes at most, so lines whose numbers
+    differ by more than the edits allow are passed over without comparing their words.
+    """
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        found = []
         lines = [w.split() for w in block["words"]]
-        rows = list(zip(block["item"], block["component"], lines, strict=True))
-        challenges = block["challenger"].to_list()
-        faced = sorted((r for r, c in zip(rows, challenges, strict=True) if not c), key=lambda r: len(r[2]))
-        sizes = [len(words) for _, _, words in faced]
-        for item, group, own in (r for r, c in zip(rows, challenges, strict=True) if c):
-            # Lines of other lengths can't be similar.
-            least = bisect_left(sizes, len(own) - _limit(len(own), similarity))
-            for other, apart, words in faced[least:]:
-                limit = _limit(max(len(own), len(words)), similarity)
-                if len(words) - len(own) > limit:
-                    break
-                if group != apart and edit_distance_within(own, words, limit):
-                    found.append((item, other))
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+        classes = _word_hashes(lines, int(sizes.sum())) & np.uint64(63)
+        places = np.repeat(np.arange(len(lines)) * 64, sizes) + classes.astype(np.int64)
+        numbers = np.bincount(places, minlength=64 * len(lines)).reshape(-1, 64)
+        numbers = np.minimum(numbers, 30_000).astype(np.int16)
+        items, groups = block["item"].to_numpy(), block["component"].to_numpy()
+        challenger = block["challenger"].to_numpy(bool)
+        faced = np.flatnonzero(~challenger)
+        faced = faced[np.argsort(sizes[faced], kind="stable")]
+        sorted_sizes, sorted_numbers = sizes[faced], numbers[faced]
+        a, b = [], []
+        for i in np.flatnonzero(challenger):
+            low = np.searchsorted(sorted_sizes, int(similarity * sizes[i]))
+            high = np.searchsorted(sorted_sizes, int(sizes[i] / similarity) + 1, side="right")
+            apart = np.abs(sorted_numbers[low:high] - numbers[i]).sum(axis=1, dtype=np.int64)
+            limits = ((1 - similarity) * np.maximum(sorted_sizes[low:high], sizes[i]) + 1e-9).astype(np.int64)
+            for at in np.flatnonzero(apart <= 2 * limits):
+                j = faced[low + at]
+                if groups[i] != groups[j] and edit_distance_within(lines[i], lines[j], int(limits[at])):
+                    a.append(items[i])
+                    b.append(items[j])
+        return pd.DataFrame({"a": a, "b": b}, dtype="int64")
 
     return compare
 
@@ -270,7 +294,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9)
             .applyInPandas(_compare_block(similarity), "a bigint, b bigint")
         )
 
-    groups, _, size = materialize_measured(linked_groups(entries, verify, verify_blocks))
+    groups, _, size = materialize_measured(linked_groups(entries, verify, verify_blocks, BLOCK))
     place = F.struct("doc_id", "line_no")
     counted = materialize(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")))
     groups = groups.withColumnRenamed("node", "line")
