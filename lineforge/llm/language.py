@@ -15,10 +15,19 @@ from lineforge.operators.joins import join_measured, materialize, materialize_me
 
 # Letter trigrams are counted in this many buckets.
 BUCKETS = 1 << 15
-# A declared language is known if so many rows name it, which is enough to learn its trigrams
-# however large the table is. In small tables this share of the rows that declare one will do.
-LEAST_ROWS = 100
-LEAST_SHARE = 0.001
+# Language codes of two letters (ISO 639-1), and longer ones that web pages use.
+CODES = frozenset(
+    "aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de "
+    "dv dz ee el en eo es et eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia "
+    "id ie ig ii ik io is it iu ja jv ka kg ki kj kk kl km kn ko kr ks ku kv kw ky la lb lg li ln lo "
+    "lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no nr nv ny oc oj om or os pa pi pl "
+    "ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw ta te tg th ti tk "
+    "tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu "
+    "ceb ckb fil haw hmn yue".split()
+)
+# Trigrams of all rows that are added to those of each language, so that a language of which
+# little is known differs from the others only where there is evidence.
+PRIOR_TRIGRAMS = 1_000.0
 # The text counts as much as this many independent trigrams, however long it is.
 TEXT_STRENGTH = 40
 # Rows that a site's or host's parent counts for when their own languages are estimated.
@@ -61,38 +70,39 @@ def declared_language(declared: Column) -> Column:
 def fit_trigrams(rows: DataFrame) -> TrigramModel:
     """Count trigrams over all rows (``text``, ``declared``) by declared language.
 
-    Wrong declarations blur the counts a little but do not decide them.
+    Every language of ``CODES`` that a row declares is known, however rare it is. Wrong
+    declarations blur the counts a little but do not decide them. One row for each language
+    reaches the driver.
     """
-    known = rows.where("declared is not null").groupBy("declared").count().orderBy("declared")
-    known = known.withColumn("share", F.col("count") / F.sum("count").over(_all_rows()))
-    enough = (F.col("count") >= LEAST_ROWS) | (F.col("share") >= LEAST_SHARE)
-    languages = [r["declared"] for r in known.where(enough).collect()]
+    declared = rows.where(F.col("declared").isin(*CODES))
+    languages = sorted(r["declared"] for r in declared.select("declared").distinct().collect())
     number = {language: i for i, language in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages), BUCKETS), np.int64)
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
             for text, language in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if language in number:
-                    total[number[language]] += np.bincount(trigrams(text), minlength=BUCKETS)
-        at = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x, pa.int64()) for x in (*at, total[at])], ["language", "bucket", "n"]
-        )
+                found = np.bincount(trigrams(text), minlength=BUCKETS)
+                i = number[language]
+                total[i] = total[i] + found if i in total else found
+        for i, found in total.items():
+            at = np.nonzero(found)[0]
+            columns = [np.full(len(at), i), at, found[at]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, pa.int64()) for x in columns], ["language", "bucket", "n"]
+            )
 
-    counts = np.full((len(languages), BUCKETS), 0.5)
-    found = rows.select("text", "declared").mapInArrow(count, "language bigint, bucket bigint, n bigint")
-    for row in found.groupBy("language", "bucket").agg(F.sum("n").alias("n")).collect():
-        counts[row["language"], row["bucket"]] += row["n"]
+    found = declared.select("text", "declared").mapInArrow(count, "language bigint, bucket bigint, n bigint")
+    found = found.groupBy("language", "bucket").agg(F.sum("n").alias("n"))
+    packed = found.groupBy("language").agg(F.collect_list("bucket").alias("at"), F.collect_list("n").alias("n"))
+    counts = np.zeros((len(languages), BUCKETS))
+    for i, at, n in zip(*(packed.toArrow()[c] for c in ("language", "at", "n")), strict=True):
+        counts[i.as_py(), at.values.to_numpy()] = n.values.to_numpy()
+    overall = counts.sum(axis=0) + 0.5
+    counts += PRIOR_TRIGRAMS * overall / overall.sum()
     return TrigramModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
 
 
-def _all_rows():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(0))
-
-
 def _shares(counts: Column, parent: Column, rows: float) -> Column:
     """Counts by language as shares, with ``rows`` more rows spread as the parent's shares."""
     total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x) + rows

@@ -148,8 +148,9 @@ def test_language_weighs_text_and_origin(spark):
     assert empty.count() == 0
 
 
-def test_a_rare_language_is_known_in_a_large_table(spark):
-    rare = F.col("id") % 1100 == 7
+@pytest.mark.parametrize("every", [1100, 24_200])
+def test_a_rare_language_is_known_in_a_large_table(spark, every):
+    rare = F.col("id") % every == 7
     table = spark.range(121_000).select(
         F.col("id").alias("key"),
         F.when(rare, "mto huu na nyumba hii pamoja na watu").otherwise("the river and this house").alias("text"),
@@ -159,7 +160,7 @@ def test_a_rare_language_is_known_in_a_large_table(spark):
     )
     found = identify_language(table, "key", *(F.col(c) for c in ("text", "declared", "host", "suffix")))
     assert {r["language"]: r["count"] for r in found.groupBy("language").count().collect()} == {
-        "sw": 110, "en": 120_890
+        "sw": 121_000 // every, "en": 121_000 - 121_000 // every
     }
 
 
