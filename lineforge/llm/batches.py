@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,19 +11,27 @@ import pyarrow.compute as pc
 
 # Rows worked on at a time. Words as objects take some twenty times the memory of their text.
 ROWS = 250
+_C_LIBRARY = ctypes.CDLL(None)
 
 
-def portions(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``.
+def give_back_memory() -> None:
+    """Return the memory that Arrow and the C library hold in reserve to the machine.
 
-    Python workers outlive their tasks, so memory that Arrow holds in reserve is given back at
-    the end.
+    Python workers outlive their tasks, and the next tasks may need the memory elsewhere.
     """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(_C_LIBRARY, "malloc_trim", None)  # not in every C library
+    if trim is not None:
+        trim(0)
+
+
+def portions(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
     batch = None
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 def portions_of_size(
@@ -37,4 +46,4 @@ def portions_of_size(
             yield batch.slice(start, end - start)
             start, done = end, int(ends[end - 1])
     batch = None
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
