@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lineforge.llm.batches import portions
+from lineforge.llm.batches import ROWS, portions
 
 # Ends of documents that a task places at a time; bounds its memory.
 PLACED_TOGETHER = 16_384
@@ -147,13 +147,15 @@ def _pack(path: str, window: int, end_id: int, remembered: int):
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names
             )
 
-        def placed() -> pa.RecordBatch:
+        def placed() -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             places = place([piece[2] for piece in ends], window)
             done = [(*e, sequence + n, offset) for e, (n, offset) in zip(ends, places, strict=True)]
             sequence += max((n for n, _ in places), default=-1) + 1
             ends.clear()
-            return rows(done)
+            # Small batches, as their memory is taken again on the way to the executor.
+            for start in range(0, len(done), ROWS):
+                yield rows(done[start : start + ROWS])
 
         for batch in portions(batches):
             full = []
@@ -169,9 +171,9 @@ def _pack(path: str, window: int, end_id: int, remembered: int):
                     start = whole * window
                     ends.append((doc, start, total - start, ids[whole * size :], total))
                     if len(ends) == PLACED_TOGETHER:
-                        yield placed()
+                        yield from placed()
             yield rows(full)
-        yield placed()
+        yield from placed()
 
     return pack
 
