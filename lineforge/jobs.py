@@ -18,8 +18,10 @@ from lineforge.plans import (
     billing,
     billing_load,
     deliveries,
+    file_checks,
     folders,
     sales,
+    statements,
     students,
     typed_adjustments,
     words,
@@ -133,6 +135,26 @@ def billing_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.invoice_totals(_lines(spark, tables_dir))
 
 
+def billing_file_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each billing file is complete and its header fits the account in its name; the
+    files to hold back are written to a new folder."""
+    return file_checks.hold_back_failed(
+        read_table(spark, tables_dir, "bill_files"),
+        _lines(spark, tables_dir),
+        work_dir(spark, "billing-held-back"),
+    )
+
+
+def billing_account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statement of every account with a running balance; files that can't be placed are
+    written to a new folder."""
+    return statements.account_statement(
+        read_table(spark, tables_dir, "bill_files"),
+        _lines(spark, tables_dir),
+        work_dir(spark, "billing-unplaced"),
+    )
+
+
 def billing_layout_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layout of each billing file from the width of its first non-blank line."""
     return billing.detect_layouts(_lines(spark, tables_dir))
@@ -333,6 +355,11 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_document_frequency(_text(spark, tables_dir))
 
 
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each document apart."""
+    return words.document_keywords(_text(spark, tables_dir))
+
+
 def word_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and estimated vocabulary size."""
     return words.word_distinct_approx(_text(spark, tables_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineforge.functions.tokens import split_tokens
-from lineforge.operators.joins import materialize
+from lineforge.operators.joins import join_checked, materialize
 from lineforge.operators.sketches import heavy_hitters
 from lineforge.sources.files import csv_scan, csv_write
 from lineforge.sources.lines import read_numbered_lines
@@ -168,6 +168,31 @@ def word_document_frequency(lines: DataFrame) -> DataFrame:
     )
 
 
+def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each document that set it apart: frequent there, in few others.
+
+    A word scores its occurrences in the document times the natural logarithm of all documents
+    over those that contain it, rounded to 6 decimals. Words of every document are left out, and
+    so are empty tokens. Equal scores rank by word in binary order.
+
+    Documents count before any word is looked at, so those without words count too. The word
+    counts are stored once and read for both the document frequencies and the scores. Each task
+    keeps the best ``k`` words of a document before documents are brought together.
+    """
+    documents = lines.select("doc_name").distinct().count()
+    counts = materialize(word_count_by_document(lines).where(F.col("Name") != ""))
+    frequency = counts.groupBy("Name").agg(F.count(F.lit(1)).alias("n_docs"))
+    telling = frequency.where(F.col("n_docs") < documents)
+    score = F.round(F.col("n") * F.ln(F.lit(float(documents)) / F.col("n_docs")), 6)
+    scored = join_checked(counts, telling, "Name").withColumn("score", score)
+    best = Window.partitionBy("doc_name").orderBy(F.desc("score"), "Name")
+    return (
+        scored.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("doc_name", "rank", F.col("Name").alias("word"), "n", "n_docs", "score")
+    )
+
+
 def word_distinct_approx(lines: DataFrame, relative_sd: float = 0.007) -> DataFrame:
     """Exact token count and a HyperLogLog++ estimate of the vocabulary size."""
     return _tokens(lines).agg(
@@ -211,6 +236,18 @@ WORD_DOCUMENT_FREQUENCY_SQL = f"""WITH {TEXT_TOKENS_CTE_SQL}
 SELECT token AS "Name", count(DISTINCT doc_name) AS n_docs, count(*) AS "Id"
 FROM tokens GROUP BY token
 """
+DOCUMENT_KEYWORDS_SQL = f"""WITH {TEXT_TOKENS_CTE_SQL},
+counts AS (
+  SELECT doc_name, token AS word, count(*) AS n FROM tokens WHERE token <> '' GROUP BY ALL),
+frequency AS (SELECT word, count(*) AS n_docs FROM counts GROUP BY word),
+total AS (SELECT count(DISTINCT doc_name) AS documents FROM text_lines),
+scored AS (
+  SELECT doc_name, word, n, n_docs, round(n * ln(documents / n_docs), 6) AS score
+  FROM counts JOIN frequency USING (word) CROSS JOIN total WHERE n_docs < documents)
+SELECT doc_name, CAST(row_number() OVER (PARTITION BY doc_name ORDER BY score DESC, word) AS INTEGER)
+         AS rank, word, n, n_docs, score
+FROM scored QUALIFY rank <= 10
+"""
 WORD_COUNT_TOP_K_SQL = f"""WITH {TEXT_TOKENS_CTE_SQL},
 counts AS (SELECT token AS "Name", count(*) AS "Id" FROM tokens GROUP BY token)
 SELECT CAST(row_number() OVER (ORDER BY "Id" DESC, "Name" ASC) AS INTEGER) AS rank,
