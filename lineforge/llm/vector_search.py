@@ -40,7 +40,7 @@ def _search(k: int):
         for batch in batches:
             for row in batch.to_pylist():
                 (asked, q, _), (ids, c, _) = (
-                    unpack(*(row[f"{f}{side}"] for f in ("n", "width", "ids", "data", "weights")))
+                    unpack(*(row[f"{f}{side}"] for f in ("n", "width", "ids", "data", "weights")), "i")
                     for side in ("_q", "")
                 )
                 scores = accumulate(q.astype(np.int64), c.astype(np.int64))
@@ -70,27 +70,32 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFr
     Both tables need ``vec_id`` (bigint, unique) and ``weights`` (array<bigint>). Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores rank by smaller
     ``vec_id``, and a query never finds its own id. A component that one vector lacks counts
-    as 0. Rows with a null id or null weights take no part, repeated rows count once.
+    as 0. Rows with a null id or with null weights take no part, repeated rows count once. Scores
+    must fit 64 bits.
 
-    Queries and candidates meet in blocks: the number of blocks grows with both tables, and no
-    side is sent whole to a task. Each block keeps its ``k`` best, which are then merged.
+    Queries and candidates meet in blocks. The blocks of queries, which are small, travel to those
+    of the candidates, so the tasks grow with the candidates and no side is sent whole to a
+    task. Each block keeps its ``k`` best, which are then merged.
     """
 
     def packed(table: DataFrame, per_block: int) -> tuple[DataFrame, int]:
-        rows = table.where("vec_id is not null and weights is not null").select(
+        rows = table.where("vec_id is not null and not exists(weights, w -> w is null)").select(
             F.col("vec_id").cast("bigint"),
-            F.col("weights").alias("embedding"),
+            F.col("weights").cast("array<bigint>").alias("embedding"),
             F.lit(1).alias("weight"),
         )
         rows, count, _ = materialize_measured(rows.dropDuplicates(["vec_id"]))
         return materialize(blocks(rows, count, per_block)), max(1, -(-count // per_block))
 
-    asked, groups = packed(queries, QUERIES_PER_BLOCK)
-    held, _ = packed(candidates, CANDIDATES_PER_BLOCK)
-    asked = asked.select(*(F.col(c).alias(f"{c}_q") for c in asked.columns))
-    held = held.withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    best = asked.join(held, F.col("block_q") == F.col("with")).drop("with")
-    best = best.mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
+    asked, _ = packed(queries, QUERIES_PER_BLOCK)
+    held, places = packed(candidates, CANDIDATES_PER_BLOCK)
+    asked = asked.select(
+        *(F.col(c).alias(f"{c}_q") for c in asked.columns),
+        F.explode(F.sequence(*(F.lit(n).cast("bigint") for n in (0, places - 1)))).alias("block"),
+    )
+    # The blocks are few bytes but much work, so their number sets that of the tasks.
+    met = held.repartition(places, "block").join(asked.repartition(places, "block"), "block")
+    best = met.mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

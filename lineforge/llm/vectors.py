@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 
 def usable(embedding: str = "embedding") -> Column:
@@ -17,21 +18,32 @@ def usable(embedding: str = "embedding") -> Column:
     return F.coalesce(~bad, F.lit(False))
 
 
+def _shortest(data: np.ndarray) -> np.dtype:
+    """The shortest integer type that holds all values."""
+    low, high = data.min(initial=0), data.max(initial=0)
+    kinds = (np.int8, np.int16, np.int32, np.int64)
+    return next(np.dtype(k) for k in kinds if np.iinfo(k).min <= low and high <= np.iinfo(k).max)
+
+
 def blocks(vectors: DataFrame, rows: int, per_block: int) -> DataFrame:
     """One row ``(block, n, width, ids, data, weights)`` for about ``per_block`` vectors each.
 
     ``vectors`` holds ``(vec_id, embedding, weight)`` and about ``rows`` rows. Ids and weights
-    are packed as 64-bit integers, vectors as a matrix of doubles; shorter vectors end in
-    zeros. Blocks are numbered from 0 without gaps, but some may be missing.
+    are packed as 64-bit integers, vectors as a matrix of doubles or, if they hold bigints, of the
+    shortest integers that hold the block; shorter vectors end in zeros. Blocks are numbered from
+    0 without gaps, but some may be missing.
     """
     count = max(1, -(-rows // per_block))
+    whole = isinstance(vectors.schema["embedding"].dataType.elementType, LongType)
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("vec_id")
         width = int(group["embedding"].map(len).max())
-        data = np.zeros((len(group), width))
+        data = np.zeros((len(group), width), np.int64 if whole else np.float64)
         for row, values in zip(data, group["embedding"], strict=True):
             row[: len(values)] = values
+        if whole:
+            data = data.astype(_shortest(data))
         return pd.DataFrame(
             {
                 "block": group["block"].iloc[:1].to_numpy(),
@@ -53,10 +65,14 @@ def blocks(vectors: DataFrame, rows: int, per_block: int) -> DataFrame:
     )
 
 
-def unpack(n: int, width: int, ids: bytes, data: bytes, weights: bytes):
-    """The arrays of one row of ``blocks``: ids, matrix and weights."""
+def unpack(n: int, width: int, ids: bytes, data: bytes, weights: bytes, kind: str = "f"):
+    """The arrays of one row of ``blocks``: ids, matrix and weights.
+
+    ``kind`` is ``"f"`` for vectors of doubles and ``"i"`` for those of bigints.
+    """
+    item = np.dtype(f"{kind}{len(data) // (n * width) if width else 8}")
     return (
         np.frombuffer(ids, np.int64),
-        np.frombuffer(data, np.float64).reshape(n, width),
+        np.frombuffer(data, item).reshape(n, width),
         np.frombuffer(weights, np.int64),
     )

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lineforge.llm import vector_search
 from lineforge.llm.language import identify_language
 from lineforge.llm.packing import pack_documents, place
 from lineforge.llm.page_samples import labelled_pages
@@ -114,10 +115,13 @@ def test_preference_examples_share_the_longest_prefix(spark):
     assert found[3].prompt == "" and len(found[3].chosen) == 3 and found[3].rejected == []
 
 
-def test_search_matches_brute_force_with_ties(spark):
+@pytest.mark.parametrize("per_block", [(256, 4096), (2, 16)])
+def test_search_matches_brute_force_with_ties(spark, monkeypatch, per_block):
+    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", per_block[0])
+    monkeypatch.setattr(vector_search, "CANDIDATES_PER_BLOCK", per_block[1])
     pick = np.random.default_rng(3)
     data = pick.integers(-2, 3, (120, 6))
-    rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(500, None), (None, [1] * 6)]
+    rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(500, None), (550, [9, None]), (None, [1] * 6)]
     table = spark.createDataFrame(rows, "vec_id bigint, weights array<bigint>")
     found = top_matches(table.where("vec_id % 50 = 0"), table, k=5).collect()
     expected = []
@@ -128,6 +132,18 @@ def test_search_matches_brute_force_with_ties(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_search_is_exact_for_long_integers_and_takes_empty_vectors_and_tables(spark):
+    table = spark.createDataFrame(
+        [(0, [1, 0]), (1, [2**53 + 1]), (2, [2**53]), (3, [])], "vec_id bigint, weights array<bigint>"
+    )
+    found = top_matches(table.where("vec_id = 0"), table, k=5).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 2**53 + 1), (0, 2, 2, 2**53), (0, 3, 3, 0)]
+    assert top_matches(table, table.where("false")).collect() == []
+    assert top_matches(table.where("false"), table).collect() == []
+    alone = table.where("vec_id = 3")
+    assert top_matches(alone, alone).collect() == []
+
+
 def test_language_weighs_text_and_origin(spark):
     words = {"en": "the river and this house with that", "de": "der fluss und dieses haus mit jenem"}
     pick = random.Random(4)
