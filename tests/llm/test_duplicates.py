@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from lineforge.llm import bucket_links
+from lineforge.llm import bucket_links, vector_links
 from lineforge.llm.components import connected_components
 from lineforge.llm.line_dedup import (
     drop_repeated_lines,
@@ -16,7 +16,7 @@ from lineforge.llm.line_dedup import (
     repeated_lines,
 )
 from lineforge.llm.minhash import drop_near_duplicates, near_duplicates
-from lineforge.llm.vector_links import near_vectors, tile_links
+from lineforge.llm.vector_links import bounded_links, exact_links, near_vectors, quantise
 
 DOCS = "doc_id bigint, text string, node string, component string, item int"
 
@@ -187,10 +187,14 @@ def test_tile_products_equal_exact_cosines_near_the_threshold():
     x = random_numbers.normal(size=(60, 16))
     y = x + random_numbers.normal(size=x.shape) * random_numbers.uniform(0.2, 0.5, (60, 1))
     x, y = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (x, y))
-    assert (tile_links(x, y, 0.95) == (x @ y.T >= 0.95)).all()
+    sure, unsure = bounded_links(quantise(x), quantise(y), 0.95)
+    assert sure.any() and unsure.any() and not (sure & unsure).any()
+    assert ((sure | exact_links(x, y, unsure, 0.95)) == (x @ y.T >= 0.95)).all()
 
 
-def test_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("tile", [2048, 16])
+def test_vectors_match_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(vector_links, "TILE", tile)
     random_numbers = np.random.default_rng(5)
     centres = random_numbers.normal(size=(6, 8))
     data = [(i, (centres[i % 6] + random_numbers.normal(size=8) * 0.15).tolist()) for i in range(90)]
