@@ -39,11 +39,11 @@ def _search(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                (asked, q, _), (ids, c, _) = (
-                    unpack(*(row[f"{f}{side}"] for f in ("n", "width", "ids", "data", "weights")), "i")
+                (asked, q), (ids, c) = (
+                    unpack(*(row[f"{f}{side}"] for f in ("n", "width", "ids", "data")))
                     for side in ("_q", "")
                 )
-                scores = accumulate(q.astype(np.int64), c.astype(np.int64))
+                scores = accumulate(q, c)
                 query, vec, score = [], [], []
                 for own, line in zip(asked, scores, strict=True):
                     valid = np.flatnonzero(ids != own)
@@ -80,9 +80,7 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFr
 
     def packed(table: DataFrame, per_block: int) -> tuple[DataFrame, int]:
         rows = table.where("vec_id is not null and not exists(weights, w -> w is null)").select(
-            F.col("vec_id").cast("bigint"),
-            F.col("weights").cast("array<bigint>").alias("embedding"),
-            F.lit(1).alias("weight"),
+            F.col("vec_id").cast("bigint"), F.col("weights").cast("array<bigint>")
         )
         rows, count, _ = materialize_measured(rows.dropDuplicates(["vec_id"]))
         return materialize(blocks(rows, count, per_block)), max(1, -(-count // per_block))

@@ -1,4 +1,4 @@
-"""Blocks of embedding vectors for operators that compare many vectors at once."""
+"""Blocks of integer vectors for operators that compare many vectors at once."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 
 def usable(embedding: str = "embedding") -> Column:
@@ -26,53 +25,38 @@ def _shortest(data: np.ndarray) -> np.dtype:
 
 
 def blocks(vectors: DataFrame, rows: int, per_block: int) -> DataFrame:
-    """One row ``(block, n, width, ids, data, weights)`` for about ``per_block`` vectors each.
+    """One row ``(block, n, width, ids, data)`` for about ``per_block`` vectors each.
 
-    ``vectors`` holds ``(vec_id, embedding, weight)`` and about ``rows`` rows. Ids and weights
-    are packed as 64-bit integers, vectors as a matrix of doubles or, if they hold bigints, of the
-    shortest integers that hold the block; shorter vectors end in zeros. Blocks are numbered from
-    0 without gaps, but some may be missing.
+    ``vectors`` holds ``(vec_id bigint, weights array<bigint>)`` and about ``rows`` rows. The
+    vectors of a block become a matrix of the shortest integers that hold it; shorter vectors end
+    in zeros. Blocks are numbered from 0 without gaps, but some may be missing.
     """
     count = max(1, -(-rows // per_block))
-    whole = isinstance(vectors.schema["embedding"].dataType.elementType, LongType)
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("vec_id")
-        width = int(group["embedding"].map(len).max())
-        data = np.zeros((len(group), width), np.int64 if whole else np.float64)
-        for row, values in zip(data, group["embedding"], strict=True):
+        width = int(group["weights"].map(len).max())
+        data = np.zeros((len(group), width), np.int64)
+        for row, values in zip(data, group["weights"], strict=True):
             row[: len(values)] = values
-        if whole:
-            data = data.astype(_shortest(data))
         return pd.DataFrame(
             {
                 "block": group["block"].iloc[:1].to_numpy(),
                 "n": [len(group)],
                 "width": [width],
                 "ids": [group["vec_id"].to_numpy(np.int64).tobytes()],
-                "data": [data.tobytes()],
-                "weights": [group["weight"].to_numpy(np.int64).tobytes()],
+                "data": [data.astype(_shortest(data)).tobytes()],
             }
         )
 
     block = F.pmod(F.xxhash64("vec_id"), F.lit(count))
     return (
-        vectors.select("vec_id", "embedding", "weight", block.alias("block"))
+        vectors.select("vec_id", "weights", block.alias("block"))
         .groupBy("block")
-        .applyInPandas(
-            pack, "block bigint, n bigint, width bigint, ids binary, data binary, weights binary"
-        )
+        .applyInPandas(pack, "block bigint, n bigint, width bigint, ids binary, data binary")
     )
 
 
-def unpack(n: int, width: int, ids: bytes, data: bytes, weights: bytes, kind: str = "f"):
-    """The arrays of one row of ``blocks``: ids, matrix and weights.
-
-    ``kind`` is ``"f"`` for vectors of doubles and ``"i"`` for those of bigints.
-    """
-    item = np.dtype(f"{kind}{len(data) // (n * width) if width else 8}")
-    return (
-        np.frombuffer(ids, np.int64),
-        np.frombuffer(data, item).reshape(n, width),
-        np.frombuffer(weights, np.int64),
-    )
+def unpack(n: int, width: int, ids: bytes, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the matrix, as 64-bit integers, of one row of ``blocks``."""
+    kind = np.dtype(f"i{len(data) // (n * width) if width else 8}")
+    return np.frombuffer(ids, np.int64), np.frombuffer(data, kind).reshape(n, width).astype(np.int64)
