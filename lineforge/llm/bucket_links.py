@@ -21,7 +21,7 @@ BLOCK = 512
 _MASK = 0x9E3779B97F4A7C15
 
 
-def _open_buckets(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
+def open_buckets(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Entries of buckets that hold items of different groups.
 
     ``main`` is the group with the most items in the bucket, ``crowded`` tells whether the
@@ -100,7 +100,7 @@ def _all_pairs(opened: DataFrame) -> DataFrame:
     ).select("item", "pivot")
 
 
-def _blocks(opened: DataFrame, size: int) -> DataFrame:
+def blocks(opened: DataFrame, size: int) -> DataFrame:
     """Crowded buckets as blocks ``(main, i, j, item, component, challenger)``.
 
     The items outside a bucket's main group challenge that group and each other. They meet
@@ -147,7 +147,7 @@ def linked_groups(
 
     ``entries`` holds ``(bucket bigint, item bigint)``, distinct. ``verify`` takes distinct
     pairs ``(a, b)`` with ``a < b`` and returns those that are links; ``verify_blocks`` does
-    the same for the items of blocks (see ``_blocks``) of ``block`` items on either side. Two items of a common bucket are
+    the same for the items of blocks (see ``blocks``) of ``block`` items on either side. Two items of a common bucket are
     compared unless links found before already connect them, so the groups are those that
     comparing all pairs would give.
 
@@ -161,7 +161,7 @@ def linked_groups(
     entries = materialize(join_measured(entries, shared, size, "bucket", "left_semi"))
     links = groups = None
     for turn in range(PIVOT_ROUNDS + 1):
-        opened = _open_buckets(entries, groups)
+        opened = open_buckets(entries, groups)
         crowded, met = opened.where("crowded"), _all_pairs(opened.where("not crowded"))
         last = crowded.isEmpty()
         if not last and turn < PIVOT_ROUNDS:
@@ -173,7 +173,7 @@ def linked_groups(
         )
         found = verify(pairs.distinct())
         if not last and turn == PIVOT_ROUNDS and verify_blocks:
-            found = found.union(verify_blocks(_blocks(crowded, block)))
+            found = found.union(verify_blocks(blocks(crowded, block)))
         found, new, _ = materialize_measured(found)
         if new or links is None:
             links = found if links is None else links.union(found)

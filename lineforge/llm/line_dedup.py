@@ -10,24 +10,29 @@ from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineforge.llm.batches import portions, portions_of_size
-from lineforge.llm.bucket_links import linked_groups
+from lineforge.llm.batches import portions_of_size
+from lineforge.llm.bucket_links import blocks, open_buckets
+from lineforge.llm.components import connected_components
 from lineforge.operators.joins import join_measured, materialize, materialize_measured
 
 # Bytes of text worked on at a time.
 SIZE = 1 << 19
 # Lines on either side of a block that one task compares.
 BLOCK = 4096
+# Members of small buckets that are compared at a time.
+ENTRIES = 4096
+# Lines that a task remembers, so that it signs repeated ones once.
+REMEMBERED = 200_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # The bits of each byte value as eight bytes.
@@ -66,11 +71,6 @@ def _compared_lines(text: str | None, min_words: int) -> Iterator[tuple[int, lis
             yield number, [], line.encode("utf-8", "surrogatepass")
 
 
-def _limit(words: int, similarity: float) -> int:
-    """Edits that lines may be apart if the longer one has so many words."""
-    return int((1 - similarity) * words + 1e-9)
-
-
 def _word_hashes(lines: list[list[bytes]], total: int) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64, total)
 
@@ -87,15 +87,23 @@ def _sums(hashes: np.ndarray) -> np.ndarray:
 
 
 def part_signatures(lines: list[list[bytes]], similarity: float) -> list[np.ndarray]:
-    """Signatures of the parts of every line; none for lines to which only equal ones are similar.
+    """Signatures of the parts of every line; none for lines to which only equal ones are similar."""
+    signed, counts, _ = _signatures(lines, similarity)
+    return np.split(signed, np.cumsum(counts)[:-1])
+
 
-    On average ``reach`` words lie between two edits. The parts at the ends take half as many
-    words, and a word ends a part and begins the next if its hash is the least, and the first of
-    equal ones, within 0.3 times as many on either side. A signature has those bits set that most words of the part have set.
+def _signatures(lines: list[list[bytes]], similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The signatures of all lines in a row, how many each line has, and the marks of each line.
+
+    On average ``reach`` words lie between
+    two edits. The parts at the ends take half as many words, and a word ends a part and begins
+    the next if its hash is the least, and the first of equal ones, within 0.3 times as many on
+    either side. A signature has those bits set that most words of the part have set.
     """
     reach = 1 / max(1 - similarity, 1e-9)
     end, near = max(1, int(reach / 2 + 1e-9)), max(1, int(0.3 * reach + 1e-9))
-    found: list[np.ndarray] = []
+    found, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    marks = [np.empty((0, 5), np.uint64)]
     for some in _runs(lines):
         sizes = np.fromiter(map(len, some), np.int64, len(some))
         last = np.cumsum(sizes)
@@ -123,9 +131,17 @@ def part_signatures(lines: list[list[bytes]], similarity: float) -> list[np.ndar
         signed, owner = signed[order], owner[order]
         new = np.ones(len(signed), bool)
         new[1:] = (signed[1:] != signed[:-1]) | (owner[1:] != owner[:-1])
-        bounds = np.searchsorted(owner[new], np.arange(1, len(some)))
-        found += np.split(signed[new].view(np.int64), bounds)
-    return found
+        found.append(signed[new].view(np.int64))
+        counts.append(np.bincount(owner[new], minlength=len(some)))
+        marks.append(_marks(hashes, sizes, of))
+    return np.concatenate(found), np.concatenate(counts), np.concatenate(marks)
+
+
+def _marks(hashes: np.ndarray, sizes: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """For each line which of 256 classes of words it holds an odd number of, and its length."""
+    numbers = np.bincount(of * 256 + (hashes & np.uint64(255)).astype(np.int64), minlength=256 * len(sizes))
+    odd = np.packbits((numbers & 1).astype(bool).reshape(-1, 256), axis=1).view(np.uint64)
+    return np.column_stack([odd, sizes.astype(np.uint64)])
 
 
 def _runs(lines: list[list[bytes]], words: int = 50_000) -> Iterator[list[list[bytes]]]:
@@ -143,30 +159,41 @@ def _hash(line: bytes) -> int:
 
 
 def _signed_lines(min_words: int, similarity: float):
+    """Every line that is not blank; parts and words only where a line is new to the task."""
+
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in portions_of_size(batches, SIZE):
-            docs, numbers, hashes, texts, compared = [], [], [], [], []
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            docs, numbers, hashes, texts, compared, places = [], [], [], [], [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 for number, words, line in _compared_lines(text, min_words):
+                    key = _hash(line)
+                    if words and key not in seen:
+                        seen.add(key)
+                        places.append(len(docs))
+                        compared.append(words)
+                        texts.append(line)
                     docs.append(doc)
                     numbers.append(number)
-                    hashes.append(_hash(line))
-                    texts.append(line if words else None)
-                    if words:
-                        compared.append(words)
-            signed = iter(part_signatures(compared, similarity))
-            parts = [next(signed) if text is not None else None for text in texts]
+                    hashes.append(key)
+            parts, counts, marks = _signatures(compared, similarity)
+            ends = np.zeros(len(docs) + 1, np.int32)
+            ends[np.array(places, np.int64) + 1] = counts
             # Only lines with signatures are ever compared by their words.
-            texts = [t if p is not None and len(p) else None for t, p in zip(texts, parts, strict=True)]
+            signed = {p: i for i, (p, n) in enumerate(zip(places, counts.tolist(), strict=True)) if n}
+            signed = [signed.get(p) for p in range(len(docs))]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(docs, pa.int64()),
                     pa.array(numbers, pa.int32()),
                     pa.array(hashes, pa.int64()),
-                    pa.array(parts, pa.list_(pa.int64())),
-                    pa.array(texts, pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), pa.array(parts)),
+                    pa.array([None if i is None else texts[i] for i in signed], pa.binary()),
+                    pa.array([None if i is None else marks[i].tobytes() for i in signed], pa.binary()),
                 ],
-                ["doc_id", "line_no", "line", "parts", "words"],
+                ["doc_id", "line_no", "line", "parts", "words", "marks"],
             )
 
     return lines
@@ -196,56 +223,150 @@ def edit_distance_within(a: list, b: list, limit: int) -> bool:
     return False
 
 
-def _similar(similarity: float):
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            keep = []
-            for a, b in zip(batch["words_a"].to_pylist(), batch["words_b"].to_pylist(), strict=True):
-                a, b = a.split(), b.split()
-                limit = _limit(max(len(a), len(b)), similarity)
-                # An edit takes away one word at most, so most pairs need no closer look.
-                near = abs(len(a) - len(b)) <= limit and len(set(a).difference(b)) <= limit
-                keep.append(near and edit_distance_within(a, b, limit))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+class _Lines:
+    """Lines that are compared with each other, and the groups they form so far.
 
-    return similar
+    Without ``words`` lines count as similar if their marks do not tell them apart.
+    """
 
+    def __init__(self, marks: pa.ChunkedArray, words: pa.ChunkedArray | None, groups: np.ndarray, similarity: float):
+        marks = np.frombuffer(b"".join(marks.to_pylist()), np.uint64).reshape(-1, 5)
+        self.odd, self.sizes = marks[:, :4], marks[:, 4].astype(np.int64)
+        self.words = words and words.to_pylist()
+        self.groups, self.similarity = groups, similarity
+
+    def link(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Join the groups of similar lines among the pairs, and give the pairs that did so.
+
+        An edit changes the number of words in two classes at most, so lines that differ in more
+        odd numbers than the edits allow are passed over without comparing their words.
+        """
+        apart = self.groups[a] != self.groups[b]
+        a, b = a[apart], b[apart]
+        limits = ((1 - self.similarity) * np.maximum(self.sizes[a], self.sizes[b]) + 1e-9).astype(np.int64)
+        near = np.abs(self.sizes[a] - self.sizes[b]) <= limits
+        a, b, limits = a[near], b[near], limits[near]
+        near = np.bitwise_count(self.odd[a] ^ self.odd[b]).sum(axis=1, dtype=np.int64) <= 2 * limits
+        for i, j, limit in zip(a[near].tolist(), b[near].tolist(), limits[near].tolist(), strict=True):
+            one, other = self.groups[i], self.groups[j]
+            if one != other and (self.words is None or _similar(self.words[i], self.words[j], limit)):
+                self.groups[self.groups == other] = one
+                yield i, j
+
+
+def _similar(a: bytes, b: bytes, limit: int) -> bool:
+    long, short = sorted((a.split(), b.split()), key=len, reverse=True)
+    # An edit takes away one word at most, so most pairs need no closer look.
+    if len(set(long).difference(short)) > limit:
+        return False
+    # Counting costs more than following a few edits.
+    if limit > 16 and (Counter(long) - Counter(short)).total() > limit:
+        return False
+    return edit_distance_within(long, short, limit)
+
+
+def _compare_buckets(similarity: float):
+    """Links that join the similar lines of each bucket; a line may stand in several of them."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        order = np.lexsort([table["chunk"].to_numpy(), table["bucket"].to_numpy()])
+        buckets, chunks = table["bucket"].to_numpy()[order], table["chunk"].to_numpy()[order]
+        items, first, places = np.unique(table["item"].to_numpy(), return_index=True, return_inverse=True)
+        places, table = places[order], table.take(first)
+        words = table["words"] if "words" in table.column_names else None
+        lines = _Lines(table["marks"], words, np.arange(len(items)), similarity)
+        pairs = []
+        # Members of a bucket stand side by side: first neighbours meet, then those two apart, ...
+        at = np.arange(len(order))
+        for apart in range(1, len(order)):
+            at = at[at < len(order) - apart]
+            at = at[(buckets[at] == buckets[at + apart]) & (chunks[at] == chunks[at + apart])]
+            if not len(at):
+                break
+            pairs += lines.link(places[at], places[at + apart])
+        if words is not None:
+            return _links(items, pairs)
+        lowest = np.full(len(items), len(items))
+        np.minimum.at(lowest, lines.groups, np.arange(len(items)))
+        shared = np.bincount(lines.groups, minlength=len(items))[lines.groups] > 1
+        return pa.table({"a": items[lowest[lines.groups]][shared], "b": items[shared]})
 
-def _compare_block(similarity: float):
-    """Links between the challengers of a block and its other lines.
+    return compare
 
-    An edit changes the number of words in two of 64 classes at most, so lines whose numbers
-    differ by more than the edits allow are passed over without comparing their words.
-    """
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        lines = [w.split() for w in block["words"]]
-        sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-        classes = _word_hashes(lines, int(sizes.sum())) & np.uint64(63)
-        places = np.repeat(np.arange(len(lines)) * 64, sizes) + classes.astype(np.int64)
-        numbers = np.bincount(places, minlength=64 * len(lines)).reshape(-1, 64)
-        numbers = np.minimum(numbers, 30_000).astype(np.int16)
-        items, groups = block["item"].to_numpy(), block["component"].to_numpy()
-        challenger = block["challenger"].to_numpy(bool)
+def _compare_block(similarity: float):
+    """Links between the challengers of a block and its other lines."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        groups = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+        lines = _Lines(block["marks"], block["words"], groups, similarity)
+        challenger = block["challenger"].to_numpy()
         faced = np.flatnonzero(~challenger)
-        faced = faced[np.argsort(sizes[faced], kind="stable")]
-        sorted_sizes, sorted_numbers = sizes[faced], numbers[faced]
-        a, b = [], []
+        pairs = []
         for i in np.flatnonzero(challenger):
-            low = np.searchsorted(sorted_sizes, int(similarity * sizes[i]))
-            high = np.searchsorted(sorted_sizes, int(sizes[i] / similarity) + 1, side="right")
-            apart = np.abs(sorted_numbers[low:high] - numbers[i]).sum(axis=1, dtype=np.int64)
-            limits = ((1 - similarity) * np.maximum(sorted_sizes[low:high], sizes[i]) + 1e-9).astype(np.int64)
-            for at in np.flatnonzero(apart <= 2 * limits):
-                j = faced[low + at]
-                if groups[i] != groups[j] and edit_distance_within(lines[i], lines[j], int(limits[at])):
-                    a.append(items[i])
-                    b.append(items[j])
-        return pd.DataFrame({"a": a, "b": b}, dtype="int64")
+            pairs += lines.link(np.full(len(faced), i), faced)
+        return _links(block["item"].to_numpy(), pairs)
 
     return compare
 
 
+def _links(items: np.ndarray, pairs: list[tuple[int, int]]) -> pa.Table:
+    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+    return pa.table({"a": items[a], "b": items[b]})
+
+
+def _line_groups(entries: DataFrame, rows: int, texts: DataFrame, similarity: float) -> DataFrame:
+    """``(node, component)`` of the lines that similar lines of common buckets join into groups.
+
+    ``entries`` holds ``rows`` distinct pairs ``(bucket, item)``, ``texts`` the words and marks
+    of each line. Large buckets are compared in chunks that have two members in common, which joins
+    most of what belongs together; lines of different chunks that are still in different groups
+    are compared afterwards.
+    """
+    sizes = entries.groupBy("bucket").agg(
+        F.ceil(F.count("*") / BLOCK).alias("chunks"), F.min("item").alias("low"), F.max("item").alias("high")
+    )
+    large, crowded, size = materialize_measured(sizes.where("chunks > 1"))
+    placed = entries.withColumn("chunk", F.lit(0).cast("bigint"))
+    if crowded:
+        first = F.lit(0).cast("bigint")
+        chunks = (
+            F.when(F.col("chunks").isNull(), F.array(first))
+            .when(F.col("item").isin(F.col("low"), F.col("high")), F.sequence(first, F.col("chunks") - 1))
+            .otherwise(F.array(F.pmod(F.xxhash64("item"), "chunks")))
+        )
+        placed = join_measured(entries, large, size, "bucket", "left").select(
+            "bucket", "item", F.explode(chunks).alias("chunk")
+        )
+
+    def compared(members: DataFrame, rows: int, *columns: str) -> DataFrame:
+        task = F.pmod(F.xxhash64("bucket", "chunk"), F.lit(rows // ENTRIES + 1))
+        return (
+            members.join(texts.select("line", *columns), F.col("item") == F.col("line"))
+            .select(task.alias("task"), "bucket", "chunk", "item", *columns)
+            .groupBy("task")
+            .applyInArrow(_compare_buckets(similarity), "a bigint, b bigint")
+        )
+
+    # The marks alone tell most lines apart; similar lines mostly meet in several buckets.
+    families, rows, _ = materialize_measured(compared(placed, rows, "marks").distinct())
+    families = families.select(F.col("a").alias("bucket"), F.lit(0).cast("bigint").alias("chunk"), F.col("b").alias("item"))
+    links = materialize(compared(families, rows, "marks", "words"))
+    groups = materialize(connected_components(links))
+    if not crowded:
+        return groups
+    opened = open_buckets(join_measured(entries, large.select("bucket"), size, "bucket", "left_semi"), groups)
+    if opened.isEmpty():
+        return groups
+    more, new, _ = materialize_measured(
+        blocks(opened, BLOCK)
+        .join(texts, F.col("item") == F.col("line"))
+        .groupBy("main", "i", "j")
+        .applyInArrow(_compare_block(similarity), "a bigint, b bigint")
+    )
+    return connected_components(links.union(more)) if new else groups
+
+
 def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
     """``(doc_id, line_no)`` of every line that repeats an earlier one, lines counted from 0.
 
@@ -264,7 +385,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9)
     lines = materialize(
         source.mapInArrow(
             _signed_lines(min_words, similarity),
-            "doc_id bigint, line_no int, line bigint, parts array<bigint>, words binary",
+            "doc_id bigint, line_no int, line bigint, parts array<bigint>, words binary, marks binary",
         )
     )
     entries = lines.select(F.explode("parts").alias("bucket"), F.col("line").alias("item"))
@@ -275,26 +396,13 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9)
         .where("low <> high")
         .select("bucket")
     )
-    entries = materialize(join_measured(entries, shared, size, "bucket", "left_semi").distinct())
+    entries, rows, _ = materialize_measured(
+        join_measured(entries, shared, size, "bucket", "left_semi").distinct()
+    )
     wanted, _, size = materialize_measured(entries.select(F.col("item").alias("line")).distinct())
-    texts = join_measured(lines.select("line", "words"), wanted, size, "line", "left_semi")
-    texts = materialize(texts.dropDuplicates(["line"]))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(texts.select(F.col("line").alias(side), F.col("words").alias(f"words_{side}")), side)
-        return pairs.select("a", "b", "words_a", "words_b").mapInArrow(
-            _similar(similarity), "a bigint, b bigint"
-        )
-
-    def verify_blocks(blocks: DataFrame) -> DataFrame:
-        return (
-            blocks.join(texts, F.col("item") == F.col("line"))
-            .groupBy("main", "i", "j")
-            .applyInPandas(_compare_block(similarity), "a bigint, b bigint")
-        )
-
-    groups, _, size = materialize_measured(linked_groups(entries, verify, verify_blocks, BLOCK))
+    texts = lines.select("line", "words", "marks").where("words is not null")
+    texts = materialize(join_measured(texts, wanted, size, "line", "left_semi").dropDuplicates(["line"]))
+    groups, _, size = materialize_measured(_line_groups(entries, rows, texts, similarity))
     place = F.struct("doc_id", "line_no")
     counted = materialize(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")))
     groups = groups.withColumnRenamed("node", "line")

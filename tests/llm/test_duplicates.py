@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lineforge.llm import bucket_links, vector_links
+from lineforge.llm import bucket_links, line_dedup, vector_links
 from lineforge.llm.components import connected_components
 from lineforge.llm.line_dedup import (
     drop_repeated_lines,
@@ -160,6 +161,19 @@ def test_lines_match_brute_force(spark, monkeypatch, pairs_per_item):
     assert found == {divmod(i, 20) for i in range(len(lines)) if group[i] != i}
 
 
+def test_lines_of_large_buckets_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 16)
+    test_lines_match_brute_force(spark, monkeypatch, 4)
+
+
+def test_a_task_signs_repeated_lines_once():
+    text = "one line of some ten words that stands here three times\n" * 3
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text, text]})
+    lines = pa.Table.from_batches(line_dedup._signed_lines(5, 0.9)(iter([rows]))).to_pydict()
+    assert len(set(lines["line"])) == 1 and len(lines["line"]) == 6
+    assert [bool(p) for p in lines["parts"]] == [w is not None for w in lines["words"]] == [True] + [False] * 5
+
+
 def test_clashing_column_names_stay(spark):
     line = "this made up line stands in both of the documents here"
     names = ["doc_id", "text", "line_of", "lines_gone", "Lines_of_text"]
